@@ -17,12 +17,12 @@ generation and work on batch and streaming input alike.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barogram.functions.numbers import parse_number, parse_padded_number
+from barogram.functions.numbers import NUMBER_SYNTAX, cast_number, parse_padded_number
 from barogram.functions.text import jtrim
 
 OK = "ok"
@@ -43,91 +43,83 @@ MEASURES = ("min_temp", "max_temp", "rainfall")
 OBSERVATION_FIELDS = ("date", "location") + MEASURES
 
 
-def strict_fields(line: Column) -> Column:
-    """Split a line the way ``line.trim().split(",")`` does in Java."""
-    return F.split(F.regexp_replace(jtrim(line), ",+$", ""), ",")
-
-
-@dataclass(frozen=True)
-class StrictParse:
-    """Column expressions of the strict parse of one line column."""
-
-    status: Column
-    reason: Column
-    date: Column
-    location: Column
-    min_temp: Column
-    max_temp: Column
-    rainfall: Column
-
-    def columns(self, with_reason: bool = False) -> list[Column]:
-        cols = [self.status.alias("status")]
-        if with_reason:
-            cols.append(self.reason.alias("reason"))
-        cols += [
-            self.date.alias("date"),
-            self.location.alias("location"),
-            self.min_temp.alias("min_temp"),
-            self.max_temp.alias("max_temp"),
-            self.rainfall.alias("rainfall"),
-        ]
-        return cols
-
-
-def strict_parse(line: Column, fields: Column | None = None) -> StrictParse:
-    """Strict parse of ``line``; ``fields`` may pass a precomputed split."""
-    parts = strict_fields(line) if fields is None else fields
-    n = F.size(parts)
-
-    def field(i: int) -> Column:
-        return jtrim(F.get(parts, i - 1))
-
-    f3, f4, f5 = field(3), field(4), field(5)
-    v3, v4, v5 = parse_number(f3), parse_number(f4), parse_number(f5)
-    na = F.lit(MISSING_TOKEN)
-    reason = (
-        F.when(line.isNull(), F.lit(NULL_VALUE))
-        .when(n < 3, F.lit(TOO_FEW_FIELDS))
-        .when(f3 == na, F.lit(MISSING))
-        .when(n < 4, F.lit(TOO_FEW_FIELDS))
-        .when(f4 == na, F.lit(MISSING))
-        .when(n < 5, F.lit(TOO_FEW_FIELDS))
-        .when(f5 == na, F.lit(MISSING))
-        .when(v3.isNull() | v4.isNull() | v5.isNull(), F.lit(BAD_NUMBER))
-        .otherwise(F.lit(OK))
+# Whole-line patterns of the strict dialect, applied to the trimmed line with
+# its trailing commas removed. A line is missing when field 3, 4 or 5 exists
+# and is NA after trimming: the fields before it then exist too and are not
+# NA, so this is the same as checking fields 3 to 5 in turn. A line is ok
+# when fields 3 to 5 all exist and are numbers.
+_WS = r"[\x00-\x20]*"
+MISSING_LINE = rf"^[^,]*,[^,]*,([^,]*,){{0,2}}{_WS}NA{_WS}(,|\z)"
+OK_LINE = rf"^[^,]*,[^,]*,{_WS}{NUMBER_SYNTAX}{_WS},{_WS}{NUMBER_SYNTAX}{_WS},{_WS}{NUMBER_SYNTAX}{_WS}(,[\s\S]*)?\z"
+
+
+def strict_parse(df: DataFrame, line: Column, keep: Sequence[str] = (), with_reason: bool = False) -> DataFrame:
+    """Strict parse of ``line`` over ``df``: status, (reason,) and five fields.
+
+    The status comes from two whole-line patterns, so a filter on it (which
+    Spark pushes below the projections) costs two regular expressions per
+    row. The fields are read from the split only for ok lines. ``keep``
+    names input columns carried in front.
+    """
+    carried = [F.col(c) for c in keep]
+    names = list(keep)
+    trimmed = df.select(
+        *carried, F.regexp_replace(jtrim(line), ",+$", "").alias("_t")
     )
+    t = F.col("_t")
     status = (
-        F.when(reason == OK, F.lit(OK))
-        .when(reason == MISSING, F.lit(MISSING))
+        F.when(t.isNull(), F.lit(MALFORMED))
+        .when(t.rlike(MISSING_LINE), F.lit(MISSING))
+        .when(t.rlike(OK_LINE), F.lit(OK))
         .otherwise(F.lit(MALFORMED))
     )
-    ok = reason == OK
-    return StrictParse(
-        status=status,
-        reason=reason,
-        date=F.when(ok, field(1)),
-        location=F.when(ok, field(2)),
-        min_temp=F.when(ok, v3),
-        max_temp=F.when(ok, v4),
-        rainfall=F.when(ok, v5),
-    )
+    staged = trimmed.select(*names, "_t", status.alias("status"))
+    ok = F.col("status") == OK
+    parts = F.split(F.col("_t"), ",")
+    out = [*names, "status"]
+    extra = []
+    if with_reason:
+        reason = (
+            F.when(F.col("_t").isNull(), F.lit(NULL_VALUE))
+            .when(F.col("status") != MALFORMED, F.lit(None).cast("string"))
+            .when(F.size(parts) < 5, F.lit(TOO_FEW_FIELDS))
+            .otherwise(F.lit(BAD_NUMBER))
+        )
+        extra.append(reason.alias("reason"))
+        out.append("reason")
+    split = staged.select(*names, "status", *extra, F.when(ok, parts).alias("_p"))
+    p = F.col("_p")
+    fields = [
+        jtrim(F.get(p, 0)).alias("date"),
+        jtrim(F.get(p, 1)).alias("location"),
+        cast_number(jtrim(F.get(p, 2))).alias("min_temp"),
+        cast_number(jtrim(F.get(p, 3))).alias("max_temp"),
+        cast_number(jtrim(F.get(p, 4))).alias("rainfall"),
+    ]
+    return split.select(*out, *fields)
+
 
+def lenient_parse(df: DataFrame, line: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """The five typed columns of the batch jobs' delimited text table.
 
-def lenient_columns(line: Column) -> list[Column]:
-    """The five typed columns of the batch jobs' delimited text table."""
-    parts = F.split(line, ",")
+    One output row per input row; ``keep`` names input columns carried in
+    front. The split is its own projection so it runs once per line.
+    """
+    names = list(keep)
+    split = df.select(*[F.col(c) for c in keep], F.split(line, ",").alias("_p"))
 
     def text(i: int) -> Column:
-        raw = F.get(parts, i - 1)
+        raw = F.get(F.col("_p"), i - 1)
         return F.when(raw != F.lit(HIVE_NULL), raw)
 
     def measure(i: int) -> Column:
-        return parse_padded_number(F.get(parts, i - 1))
+        return parse_padded_number(F.get(F.col("_p"), i - 1))
 
-    return [
+    return split.select(
+        *names,
         text(1).alias("date"),
         text(2).alias("location"),
         measure(3).alias("min_temp"),
         measure(4).alias("max_temp"),
         measure(5).alias("rainfall"),
-    ]
+    )

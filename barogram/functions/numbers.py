@@ -16,7 +16,8 @@ from barogram.functions.text import jtrim
 
 # Signed decimal literal accepted as a measure: NaN, Infinity, or digits with an
 # optional fraction, exponent and one of the type suffixes d, D, f, F.
-NUMBER_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?)$"
+NUMBER_SYNTAX = r"[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?)"
+NUMBER_PATTERN = f"^{NUMBER_SYNTAX}$"
 
 
 def is_number(text: Column) -> Column:
@@ -26,10 +27,12 @@ def is_number(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The double value of stripped ``text``, or null when it is no number."""
-    return F.when(
-        is_number(text),
-        F.regexp_replace(text, "[dDfF]$", "").try_cast("double"),
-    )
+    return F.when(is_number(text), cast_number(text))
+
+
+def cast_number(text: Column) -> Column:
+    """The double value of stripped text already known to be a number."""
+    return F.regexp_replace(text, "[dDfF]$", "").try_cast("double")
 
 
 def parse_padded_number(text: Column) -> Column:

@@ -22,16 +22,14 @@ def parse_observations(
     Non-ok rows keep their status but carry null fields. ``keep`` names input
     columns carried in front of the parsed ones.
     """
-    parsed = strict_parse(F.col(line_col))
-    return df.select(*[F.col(c) for c in keep], *parsed.columns(with_reason=with_reason))
+    return strict_parse(df, F.col(line_col), keep=keep, with_reason=with_reason)
 
 
 def parse_records(records: DataFrame, keep: Sequence[str] = ("partition", "offset"), with_reason: bool = False) -> DataFrame:
     """Strict parse of topic records, decoding each value as UTF-8 first."""
     from barogram.sources.topic import line_of
 
-    parsed = strict_parse(line_of(F.col("value")))
-    return records.select(*[F.col(c) for c in keep], *parsed.columns(with_reason=with_reason))
+    return strict_parse(records, line_of(F.col("value")), keep=keep, with_reason=with_reason)
 
 
 class MalformedRecordError(RuntimeError):

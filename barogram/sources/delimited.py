@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barogram.functions.dialects import lenient_columns
+from barogram.functions.dialects import lenient_parse
 
 
 def lenient_rows(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -23,8 +23,7 @@ def lenient_rows(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     One output row per input row. ``keep`` names input columns to carry along
     in front (for example the file path and line number).
     """
-    carried: list[Column] = [F.col(c) for c in keep]
-    return lines.select(*carried, *lenient_columns(F.col(line_col)))
+    return lenient_parse(lines, F.col(line_col), keep=keep)
 
 
 def delimited_scan(spark: SparkSession, path: str) -> DataFrame:
