@@ -12,8 +12,10 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barogram.operators.aggregates import (
+    latest_by_key,
     group_extremes,
     group_means,
     group_totals,
@@ -132,3 +134,77 @@ def _index_once(spark: SparkSession, tables_dir: str, index: str) -> DataFrame:
         run = append_documents(docs, index, STATS_INDEX)
     written = read_index(spark, index).filter(F.col("run") == run)
     return parse_documents(written).select(*YEAR_STAT_FIELDS)
+
+
+def append_documents_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the documents job twice into a new index and count copies per group.
+
+    Without document ids every run appends a full copy: each (year, location)
+    ends up with two documents under two generated ids.
+    """
+    index = posixpath.join(new_run_dir(spark, "index"), "weather-stats")
+    _index_once(spark, tables_dir, index)
+    _index_once(spark, tables_dir, index)
+    docs = parse_documents(read_index(spark, index))
+    return docs.groupBy("year", "location").agg(
+        F.count(F.lit(1)).alias("copies"), F.count_distinct("doc_id").alias("distinct_ids")
+    )
+
+
+def documents_upsert(spark: SparkSession, tables_dir: str, index: str | None = None, runs: int = 2) -> DataFrame:
+    """Index yearly statistics under the stable id ``year-location``, ``runs`` times.
+
+    A rerun replaces each document instead of adding a copy. Returns the
+    index as searchers see it.
+    """
+    index = index or posixpath.join(new_run_dir(spark, "index"), "weather-stats")
+    for _ in range(runs):
+        with external_table(spark, export_rows(spark, tables_dir), "weather") as table:
+            keyed = with_row_key(yearly_means_of(spark.table(table)))
+            docs = to_documents(keyed.withColumnRenamed("row_key", "doc_id"))
+            upsert_documents(docs, index, STATS_INDEX)
+    current = parse_documents(read_upserted(spark, index))
+    return current.select("doc_id", *YEAR_STAT_FIELDS)
+
+
+def _totals_of(lines: DataFrame) -> DataFrame:
+    return group_totals(with_year(drop_incomplete(lenient_rows(lines))))
+
+
+def refresh_totals(spark: SparkSession, stored: DataFrame, new_lines: DataFrame, out: str) -> DataFrame:
+    """Merge the totals of newly arrived lines into stored totals, written to ``out``."""
+    merged = merge_totals(stored, _totals_of(new_lines))
+    merged.write.mode("overwrite").parquet(out)
+    return spark.read.schema(GROUP_TOTALS).parquet(out)
+
+
+def yearly_stats_incremental(
+    spark: SparkSession, tables_dir: str, boundary: str = "exports/batch-000-0002.csv", work: str | None = None
+) -> DataFrame:
+    """Refresh the yearly statistics table from new export files only.
+
+    Files up to ``boundary`` (in path order) were processed by an earlier
+    run, which stored their per-group sums and counts. This run adds the
+    totals of the later files to the stored ones and rewrites only the rows
+    of groups the new files touch; the result equals a full recompute.
+    """
+    work = work or new_run_dir(spark, "incremental")
+    files = Tables(spark, tables_dir).files()
+    old_lines = files.filter(F.col("path") <= boundary)
+    new_lines = files.filter(F.col("path") > boundary)
+    # The earlier run: totals of the old files and the table built from them.
+    v1 = posixpath.join(work, "totals", "v1")
+    _totals_of(old_lines).write.mode("overwrite").parquet(v1)
+    table = posixpath.join(work, "stats")
+    first = with_row_key(means_from_totals(spark.read.schema(GROUP_TOTALS).parquet(v1)), fail_on_null=False)
+    first.withColumn("version", F.lit(1)).write.mode("overwrite").partitionBy("version").parquet(table)
+    # This run: merge new totals, then write the changed groups as version 2.
+    stored = spark.read.schema(GROUP_TOTALS).parquet(v1)
+    new_totals = _totals_of(new_lines)
+    merged = refresh_totals(spark, stored, new_lines, posixpath.join(work, "totals", "v2"))
+    changed = merged.join(new_totals.select("year", "location"), ["year", "location"], "left_semi")
+    update = with_row_key(means_from_totals(changed), fail_on_null=False)
+    update.withColumn("version", F.lit(2)).write.mode("append").partitionBy("version").parquet(table)
+    versioned = T.StructType(list(KEYED_STAT.fields) + [T.StructField("version", T.IntegerType())])
+    rows = spark.read.schema(versioned).parquet(table)
+    return latest_by_key(rows, ["row_key"], ["version"]).drop("version").select(*KEYED_STAT.fieldNames())

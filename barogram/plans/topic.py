@@ -7,6 +7,8 @@ report says records captured twice count once, rows are reduced to one per
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from barogram.operators.aggregates import group_means, latest_by_key
 from barogram.operators.cells import OBSERVATION_QUALIFIERS, to_cells
 from barogram.operators.cleaning import drop_missing, parse_records, quarantine
 from barogram.operators.topics import late_records, partition_skew, repeated_values, topic_counts
-from barogram.session import Tables
+from barogram.session import Tables, new_run_dir
 from barogram.sources.topic import decode_values, distinct_records, topic_replay
 
 DAILY = "wx.obs.daily"
@@ -75,13 +77,21 @@ def line_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.groupBy("topic", "partition", "status").agg(F.count(F.lit(1)).alias("records"))
 
 
-def quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records the stream job cannot apply, with the first reason that applies."""
+QUARANTINE_COLUMNS = "topic string, partition int, offset bigint, line string, reason string"
+
+
+def quarantine_records(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Set aside the records the stream job cannot apply, with the first reason that applies.
+
+    The records are written to their own table (``target``, or a new folder
+    in the shared checkpoint folder) and returned read back.
+    """
+    target = target or posixpath.join(new_run_dir(spark, "quarantine"), "quarantine")
     records = distinct_records(_topic(spark, tables_dir))
     parsed = parse_records(records, keep=("topic", "partition", "offset", "value"), with_reason=True)
-    return quarantine(parsed).select(
-        "topic", "partition", "offset", utf8(F.col("value")).alias("line"), "reason"
-    )
+    rows = quarantine(parsed).select("topic", "partition", "offset", utf8(F.col("value")).alias("line"), "reason")
+    rows.write.mode("overwrite").parquet(target)
+    return spark.read.schema(QUARANTINE_COLUMNS).parquet(target)
 
 
 def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
