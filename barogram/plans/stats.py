@@ -94,7 +94,7 @@ def stats_as_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stats_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five cells of family ``data`` per yearly statistic, keyed year-location."""
-    keyed = with_row_key(yearly_means(spark, tables_dir))
+    keyed = with_row_key(yearly_means(spark, tables_dir), fail_on_null=False)
     cells = to_cells(keyed, "data", STAT_QUALIFIERS)
     measure = F.col("qualifier").startswith("avg_")
     return cells.select("*", F.when(measure, bytes_to_double(F.col("value"))).alias("decoded"))
@@ -128,9 +128,9 @@ def yearly_stats_to_documents(spark: SparkSession, tables_dir: str, index: str |
     return _index_once(spark, tables_dir, index)
 
 
-def _index_once(spark: SparkSession, tables_dir: str, index: str) -> DataFrame:
+def _index_once(spark: SparkSession, tables_dir: str, index: str, fail_on_null_key: bool = True) -> DataFrame:
     with external_table(spark, export_rows(spark, tables_dir), "weather") as table:
-        docs = to_documents(yearly_means_of(spark.table(table)))
+        docs = to_documents(yearly_means_of(spark.table(table)), fail_on_null_key=fail_on_null_key)
         run = append_documents(docs, index, STATS_INDEX)
     written = read_index(spark, index).filter(F.col("run") == run)
     return parse_documents(written).select(*YEAR_STAT_FIELDS)
@@ -140,11 +140,13 @@ def append_documents_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the documents job twice into a new index and count copies per group.
 
     Without document ids every run appends a full copy: each (year, location)
-    ends up with two documents under two generated ids.
+    ends up with two documents under two generated ids. A group with a null
+    year or location is indexed without that field and so is not found by
+    year and location.
     """
     index = posixpath.join(new_run_dir(spark, "index"), "weather-stats")
-    _index_once(spark, tables_dir, index)
-    _index_once(spark, tables_dir, index)
+    _index_once(spark, tables_dir, index, fail_on_null_key=False)
+    _index_once(spark, tables_dir, index, fail_on_null_key=False)
     docs = parse_documents(read_index(spark, index))
     return docs.groupBy("year", "location").agg(
         F.count(F.lit(1)).alias("copies"), F.count_distinct("doc_id").alias("distinct_ids")
