@@ -64,7 +64,7 @@ def strict_parse(df: DataFrame, line: Column, keep: Sequence[str] = (), with_rea
     carried = [F.col(c) for c in keep]
     names = list(keep)
     trimmed = df.select(
-        *carried, F.regexp_replace(jtrim(line), ",+$", "").alias("_t")
+        *carried, F.rtrim(jtrim(line), F.lit(",")).alias("_t")
     )
     t = F.col("_t")
     status = (

@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that java.lang.String.trim removes: every code point up to U+0020.
-# Spark's own trim only removes the space character, so tabs and carriage
-# returns would survive it.
-_OUTER_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Spark's trim without a character set only removes the space character, so
+# tabs and carriage returns would survive it.
+TRIMMED_CHARACTERS = "".join(chr(c) for c in range(0x21))
 
 
 def jtrim(col: Column) -> Column:
     """Strip characters up to U+0020 from both ends, as String.trim does."""
-    return F.regexp_replace(col, _OUTER_CONTROL, "")
+    return F.btrim(col, F.lit(TRIMMED_CHARACTERS))
 
 
 def utf8(col: Column) -> Column:

@@ -32,6 +32,19 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return posixpath.join(shared_dir(spark), "barogram", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A Parquet file with one row group is read by one task, and every narrow
+    step after it (the line parsing above all) would run in that task. When
+    the scan already has enough splits, as large inputs do, it is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 @dataclass(frozen=True)
 class Tables:
     """The raw input tables of one deployment, stored as Parquet under ``root``."""
@@ -44,11 +57,11 @@ class Tables:
 
     def files(self) -> DataFrame:
         """Lines of the CSV export files: path, line_no, line."""
-        return self.spark.read.schema(FILE_LINE).parquet(self.path("weather_files"))
+        return spread(self.spark.read.schema(FILE_LINE).parquet(self.path("weather_files")))
 
     def topic(self) -> DataFrame:
         """Captured records of the observation topics."""
-        return self.spark.read.schema(TOPIC_RECORD).parquet(self.path("weather_topic"))
+        return spread(self.spark.read.schema(TOPIC_RECORD).parquet(self.path("weather_topic")))
 
     def cells(self) -> DataFrame:
         """Cells of the keyed observation table left by earlier runs."""

@@ -151,7 +151,7 @@ def batch_input_stream(records: DataFrame, folder: str, manifest: str, checkpoin
     """
     parsed = parse_records(once_per_position(records, horizon), keep=("partition", "offset", "value"))
     ok = parsed.filter(F.col("status") == OK)
-    fields = F.slice(F.split(F.regexp_replace(jtrim(utf8(F.col("value"))), ",+$", ""), ","), 1, 5)
+    fields = F.slice(F.split(F.rtrim(jtrim(utf8(F.col("value"))), F.lit(",")), ","), 1, 5)
     lines = ok.select("partition", "offset", F.array_join(F.transform(fields, jtrim), ",").alias("line"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
