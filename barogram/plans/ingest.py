@@ -18,16 +18,15 @@ from barogram.operators.cleaning import MalformedRecordError
 from barogram.operators.offsets import resume_positions
 from barogram.operators.cells import newest_cells
 from barogram.session import Tables, new_run_dir
-from barogram.sources.topic import topic_stream
+from barogram.sources.topic import topic_stream_at
 from barogram.streaming.ingest import IngestSpec, read_ingested, seed_table, start_ingest
-from barogram.streaming.runner import AVAILABLE_NOW, run_to_end
+from barogram.streaming.runner import AVAILABLE_NOW, run_to_end, stop_after
 
 DAILY = "wx.obs.daily"
-TOPIC_FILE = "weather_topic.parquet"
 
 
 def _records(spark: SparkSession, tables_dir: str, topic: str = DAILY, max_files: int | None = None) -> DataFrame:
-    return topic_stream(spark, tables_dir, topic, file_pattern=TOPIC_FILE, max_files_per_trigger=max_files)
+    return topic_stream_at(spark, Tables(spark, tables_dir).path("weather_topic"), topic, max_files)
 
 
 def _run(records: DataFrame, spec: IngestSpec, checkpoint: str, reset: bool) -> None:
@@ -88,9 +87,9 @@ def ingest_restart_replay(spark: SparkSession, tables_dir: str, topic: str = DAI
     spec = IngestSpec(table=posixpath.join(run, "weather"), keys=("date",), on_malformed="drop")
     first = start_ingest(
         _records(spark, tables_dir, topic, max_files=1), spec, posixpath.join(run, "checkpoint-1"),
-        trigger={"once": True}, reset=True,
+        trigger={"processingTime": "1 hour"}, reset=True,
     )
-    run_to_end(first)
+    stop_after(first, 1)
     _run(_records(spark, tables_dir, topic), spec, posixpath.join(run, "checkpoint-2"), reset=True)
     return _result(spark, spec)
 

@@ -12,17 +12,17 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from barogram.plans.ingest import DAILY, TOPIC_FILE
+from barogram.plans.ingest import DAILY
 from barogram.schemas import TOPIC_RECORD
-from barogram.session import new_run_dir
+from barogram.session import Tables, new_run_dir
 from barogram.sinks.keyed import read_keyed
-from barogram.sources.topic import topic_stream
+from barogram.sources.topic import topic_stream_at
 from barogram.streaming import jobs
 from barogram.streaming.runner import AVAILABLE_NOW, run_to_end
 
 
 def _records(spark: SparkSession, tables_dir: str, topic: str | None) -> DataFrame:
-    return topic_stream(spark, tables_dir, topic, file_pattern=TOPIC_FILE)
+    return topic_stream_at(spark, Tables(spark, tables_dir).path("weather_topic"), topic)
 
 
 def streaming_yearly_stats(spark: SparkSession, tables_dir: str, topic: str = DAILY) -> DataFrame:

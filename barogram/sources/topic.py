@@ -7,6 +7,8 @@ the source cannot tell the two apart.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +59,21 @@ def topic_stream(
     return records if topic is None else records.filter(F.col("topic") == topic)
 
 
+def topic_stream_at(
+    spark: SparkSession, path: str, topic: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream a file-backed topic stored at ``path``, a folder or a single file.
+
+    The file source watches folders; a topic kept as one file is streamed
+    from its folder with a file-name filter.
+    """
+    files = spark.read.schema(TOPIC_RECORD).parquet(path).inputFiles()
+    name = posixpath.basename(path.rstrip("/"))
+    if len(files) == 1 and posixpath.basename(files[0].rstrip("/")) == name:
+        return topic_stream(spark, posixpath.dirname(path.rstrip("/")), topic, name, max_files_per_trigger)
+    return topic_stream(spark, path, topic, None, max_files_per_trigger)
+
+
 def kafka_stream(
     spark: SparkSession,
     servers: str,

@@ -23,3 +23,19 @@ def run_to_end(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+def stop_after(query: StreamingQuery, batches: int, timeout_s: float = 600.0) -> None:
+    """Let ``query`` finish ``batches`` micro-batches, then stop it (a deliberate stop)."""
+    import time
+
+    deadline = time.monotonic() + timeout_s
+    while time.monotonic() < deadline:
+        error = query.exception()
+        if error is not None:
+            raise error
+        done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
+        if len(done) >= batches or not query.isActive:
+            break
+        time.sleep(0.2)
+    query.stop()
