@@ -118,10 +118,14 @@ def daily_counts_stream(records: DataFrame, table: str, checkpoint: str, trigger
 
     A record whose date is more than ``lateness`` behind the newest date seen
     is dropped as too late; counts are upserted per date after each batch.
+    Records captured twice count once.
     """
     ok = _ok(records, keep=("topic", "partition", "offset", "timestamp"))
     dated = ok.withColumn("obs_time", calendar_date(F.col("date")).cast("timestamp")).filter(F.col("obs_time").isNotNull())
-    counts = dated.withWatermark("obs_time", lateness).groupBy(F.window("obs_time", "1 day")).agg(
+    # One watermark per query: copies share their date, so they are dropped
+    # under the same event-time watermark that bounds the counts.
+    once = dated.withWatermark("obs_time", lateness).dropDuplicatesWithinWatermark(POSITION)
+    counts = once.groupBy(F.window("obs_time", "1 day")).agg(
         F.count(F.lit(1)).alias("observations")
     ).select(F.date_format(F.col("window.start"), "yyyy-MM-dd").alias("date"), "observations")
 
