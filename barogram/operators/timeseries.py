@@ -105,3 +105,19 @@ def top_per_group(df: DataFrame, group: str, score: str, tie: str, k: int) -> Da
     ordered = Window.partitionBy(group).orderBy(F.col(score).desc(), F.col(tie).asc())
     ranked = df.withColumn("rank", F.row_number().over(ordered).cast("int"))
     return ranked.filter(F.col("rank") <= k)
+
+
+def station_activity(complete: DataFrame) -> DataFrame:
+    """First and last reported day, reporting days and coverage per location."""
+    days = daily_rows(complete).select("location", "day").distinct()
+    per = days.groupBy("location").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("days")
+    )
+    span = F.datediff("last_day", "first_day") + 1
+    return per.select(
+        "location",
+        F.date_format("first_day", "yyyy-MM-dd").alias("first_date"),
+        F.date_format("last_day", "yyyy-MM-dd").alias("last_date"),
+        "days",
+        (F.col("days") / span).alias("coverage"),
+    )

@@ -86,3 +86,30 @@ def late_records(obs: DataFrame, days: int = 7, block: int = 1 << 20) -> DataFra
         F.date_format("seen", "yyyy-MM-dd").alias("max_seen_date"),
         F.col("days_late").cast("int"),
     )
+
+
+def offset_gaps(records: DataFrame, block: int = 1 << 20) -> DataFrame:
+    """Runs of offsets absent between the first and last offset of each partition.
+
+    The previous offset of a record comes from a window inside its offset
+    block; the first record of a block looks up the last offset of the
+    nearest earlier block in a small per-block table. No window spans a
+    whole topic partition.
+    """
+    offsets = records.select("topic", "partition", "offset").distinct().withColumn(
+        "blk", F.floor(F.col("offset") / F.lit(block))
+    )
+    in_block = Window.partitionBy("topic", "partition", "blk").orderBy("offset")
+    with_prev = offsets.withColumn("prev", F.lag("offset").over(in_block))
+    blocks = offsets.groupBy("topic", "partition", "blk").agg(F.max("offset").alias("blk_max"))
+    earlier = Window.partitionBy("topic", "partition").orderBy("blk")
+    prior = blocks.select("topic", "partition", "blk", F.lag("blk_max").over(earlier).alias("prior_max"))
+    joined = with_prev.join(prior, ["topic", "partition", "blk"], "left")
+    prev = F.coalesce(F.col("prev"), F.col("prior_max"))
+    gaps = joined.select("topic", "partition", "offset", prev.alias("p")).filter(F.col("offset") - F.col("p") > 1)
+    return gaps.select(
+        "topic", "partition",
+        (F.col("p") + 1).alias("gap_start"),
+        (F.col("offset") - 1).alias("gap_end"),
+        (F.col("offset") - F.col("p") - 1).alias("missing"),
+    )

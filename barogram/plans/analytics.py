@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from barogram.operators.aggregates import group_extremes, group_means, means_rollup
 from barogram.operators.cleaning import drop_incomplete, with_month, with_year
-from barogram.operators.timeseries import date_gaps, interpolate_missing, rolling_means, top_per_group, year_over_year
+from barogram.operators.timeseries import (
+    date_gaps,
+    interpolate_missing,
+    rolling_means,
+    station_activity,
+    top_per_group,
+    year_over_year,
+)
 from barogram.plans.stats import export_rows, yearly_means_of
 
 
@@ -77,3 +84,8 @@ def approx_distinct_locations(spark: SparkSession, tables_dir: str, rsd: float =
     """Estimated distinct reporting locations per year (HyperLogLog++)."""
     yearly = with_year(_complete(spark, tables_dir))
     return yearly.groupBy("year").agg(F.approx_count_distinct("location", rsd).alias("locations"))
+
+
+def station_activity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reporting span, reporting days and coverage per location."""
+    return station_activity(_complete(spark, tables_dir))

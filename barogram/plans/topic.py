@@ -18,7 +18,7 @@ from barogram.functions.text import utf8
 from barogram.operators.aggregates import group_means, latest_by_key
 from barogram.operators.cells import OBSERVATION_QUALIFIERS, to_cells
 from barogram.operators.cleaning import drop_missing, parse_records, quarantine
-from barogram.operators.topics import late_records, partition_skew, repeated_values, topic_counts
+from barogram.operators.topics import late_records, offset_gaps, partition_skew, repeated_values, topic_counts
 from barogram.session import Tables, new_run_dir
 from barogram.sources.topic import decode_values, distinct_records, topic_replay
 
@@ -172,3 +172,8 @@ def latest_per_date(spark: SparkSession, tables_dir: str, topic: str = DAILY) ->
 def observations_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five cells of family ``info`` per row of the date-keyed observation table."""
     return to_cells(latest_per_date(spark, tables_dir), "info", OBSERVATION_QUALIFIERS)
+
+
+def topic_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranges of offsets missing inside each topic partition's retained span."""
+    return offset_gaps(_topic(spark, tables_dir))

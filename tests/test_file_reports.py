@@ -178,3 +178,16 @@ def test_distinct_locations_estimate(spark, sf001, complete):
         sel = c[c.year.isna()] if r.year is None else c[c.year == r.year]
         exact = sel["location"].dropna().nunique()
         assert r.locations == exact if exact < 20 else abs(r.locations - exact) <= 0.05 * exact
+
+
+def test_station_activity(spark, sf001, complete):
+    got = analytics.station_activity_report(spark, sf001).toPandas().set_index("location")
+    c = complete[complete["date"].fillna("").str.fullmatch(r"\d{4}-\d{2}-\d{2}")].copy()
+    c["day"] = pd.to_datetime(c["date"], format="%Y-%m-%d", errors="coerce")
+    c = c[c.day.notna() & c.location.notna()]
+    for loc, grp in c.groupby("location"):
+        days = set(grp.day)
+        row = got.loc[loc]
+        assert row.days == len(days)
+        assert row.first_date == min(days).strftime("%Y-%m-%d") and row.last_date == max(days).strftime("%Y-%m-%d")
+        assert abs(row.coverage - len(days) / ((max(days) - min(days)).days + 1)) < 1e-12

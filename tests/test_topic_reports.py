@@ -214,3 +214,33 @@ def test_offset_anomalies(spark, sf001, records):
                 ref.add((k[0], k[1], k[2], r.committed_offset, a))
             prev = r.committed_offset
     assert {(r.group_id, r.topic, r.partition, r.committed_offset, r.anomaly) for r in got.itertuples()} == ref
+
+
+def test_offset_gaps(spark, sf001, distinct):
+    from barogram.operators.topics import offset_gaps
+
+    got = topic.topic_offset_gaps(spark, sf001).toPandas()
+    ref = set()
+    for (t, p), grp in distinct.groupby(["topic", "partition"]):
+        offs = sorted(grp["offset"])
+        for a, b in zip(offs, offs[1:]):
+            if b - a > 1:
+                ref.add((t, p, a + 1, b - 1, b - a - 1))
+    assert {(r.topic, r.partition, r.gap_start, r.gap_end, r.missing) for r in got.itertuples()} == ref
+    # Tiny blocks force every gap across a block boundary through the block table.
+    small = offset_gaps(spark.read.parquet(f"{sf001}/weather_topic.parquet"), block=7).toPandas()
+    assert {(r.topic, r.partition, r.gap_start, r.gap_end, r.missing) for r in small.itertuples()} == ref
+
+
+def test_late_arrivals_small_blocks(spark, sf001):
+    from barogram.operators.topics import late_records
+    from barogram.functions.dates import is_calendar_date
+    from barogram.operators.cleaning import parse_records
+    from barogram.sources.topic import distinct_records
+    from pyspark.sql import functions as F
+
+    records = distinct_records(spark.read.parquet(f"{sf001}/weather_topic.parquet").filter(F.col("topic") == "wx.obs.daily"))
+    ok = parse_records(records).filter((F.col("status") == "ok") & is_calendar_date(F.col("date")))
+    big = {tuple(r) for r in late_records(ok).collect()}
+    small = {tuple(r) for r in late_records(ok, block=5).collect()}
+    assert big == small and len(big) > 0
