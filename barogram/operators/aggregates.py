@@ -97,15 +97,16 @@ def latest_by_key(
 ) -> DataFrame:
     """The last row per key, "last" being the greatest ``order_by`` tuple.
 
-    One ``max_by`` of a struct over a struct ordering, so the choice is exact
-    and deterministic whatever the partitioning, and it aggregates partially
-    before the shuffle. ``fields`` defaults to every other column; the order
-    columns are returned too.
+    One ``max`` of a struct that starts with the order columns: structs
+    compare field by field, so the maximum is the row with the greatest
+    order, and rows with equal order (captured copies) are equal anyway.
+    The choice is exact whatever the partitioning, and it aggregates
+    partially before the shuffle. ``fields`` defaults to every other
+    column; the order columns are returned too.
     """
     if fields is None:
         fields = [c for c in df.columns if c not in keys and c not in order_by]
     carried = list(fields) + [c for c in order_by if c not in fields]
-    picked = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*carried), F.struct(*order_by)).alias("_latest")
-    )
+    ordering = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)]
+    picked = df.groupBy(*keys).agg(F.max(F.struct(*ordering, *[F.col(c) for c in carried])).alias("_latest"))
     return picked.select(*keys, *[F.col("_latest")[c].alias(c) for c in carried])
