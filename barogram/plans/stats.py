@@ -35,6 +35,7 @@ from barogram.sinks.keyed import read_table, reset_table, write_keyed
 from barogram.sources.delimited import external_table, lenient_rows
 
 STATS_INDEX = "weather-stats"
+STAT_COLUMNS = ("avg_min_temp", "avg_max_temp", "avg_rainfall")
 
 
 def export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,4 +210,7 @@ def yearly_stats_incremental(
     update.withColumn("version", F.lit(2)).write.mode("append").partitionBy("version").parquet(table)
     versioned = T.StructType(list(KEYED_STAT.fields) + [T.StructField("version", T.IntegerType())])
     rows = spark.read.schema(versioned).parquet(table)
-    return latest_by_key(rows, ["row_key"], ["version"]).drop("version").select(*KEYED_STAT.fieldNames())
+    # Groups are matched on (year, location): a group with a null part has a
+    # null row key, and null keys must not merge different groups.
+    current = latest_by_key(rows, ["year", "location"], ["version"], fields=["row_key", *STAT_COLUMNS])
+    return current.select(*KEYED_STAT.fieldNames())

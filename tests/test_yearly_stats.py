@@ -107,3 +107,12 @@ def test_incremental_equals_full(spark, golden):
     full = {f"{r.year}-{r.location}": (r.avg_min_temp, r.avg_max_temp, r.avg_rainfall) for r in stats.yearly_means(spark, root).collect()}
     assert got == full
     assert got["2020-North"] == (11.0 / 3, 65.0 / 3, 2.0)
+
+
+def test_incremental_keeps_null_key_groups_apart(spark):
+    # Made-up lines with a null location and a null date in different groups.
+    old = file_rows(["2020-01-01,\\N,1,2,3", "\\N,North,1,2,3"])
+    new = file_rows(["2020-01-02,\\N,3,4,5"], path="exports/batch-000-0001.csv")
+    root = write_tables(spark, files=old + new)
+    got = stats.yearly_stats_incremental(spark, root, boundary="exports/batch-000-0000.csv").collect()
+    assert {(r.year, r.location): r.avg_min_temp for r in got} == {(None, "North"): 1.0, ("2020", None): 2.0}
