@@ -205,7 +205,9 @@ def yearly_stats_incremental(
     stored = spark.read.schema(GROUP_TOTALS).parquet(v1)
     new_totals = _totals_of(new_lines)
     merged = refresh_totals(spark, stored, new_lines, posixpath.join(work, "totals", "v2"))
-    changed = merged.join(new_totals.select("year", "location"), ["year", "location"], "left_semi")
+    touched = new_totals.select(F.col("year").alias("t_year"), F.col("location").alias("t_location"))
+    same_group = F.col("year").eqNullSafe(F.col("t_year")) & F.col("location").eqNullSafe(F.col("t_location"))
+    changed = merged.join(touched, same_group, "left_semi")
     update = with_row_key(means_from_totals(changed), fail_on_null=False)
     update.withColumn("version", F.lit(2)).write.mode("append").partitionBy("version").parquet(table)
     versioned = T.StructType(list(KEYED_STAT.fields) + [T.StructField("version", T.IntegerType())])
