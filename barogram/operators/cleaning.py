@@ -60,14 +60,6 @@ def drop_missing(parsed: DataFrame, on_malformed: str = "fail", position: Sequen
     return parsed.filter(F.col("status") == OK).drop("status")
 
 
-def empty_date_guard(where: Sequence[str] = ("partition", "offset")):
-    """A column that raises an error naming the position of an ok row whose date is empty."""
-    detail = [F.lit("empty row key at")]
-    for c in where:
-        detail += [F.lit(f" {c} "), F.coalesce(F.col(c).cast("string"), F.lit("null"))]
-    return F.when((F.col("status") == OK) & (F.col("date") == ""), F.raise_error(F.concat(*detail)))
-
-
 def drop_incomplete(df: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Keep rows whose measures are all non-null. NaN is a value and passes.
 

@@ -16,18 +16,15 @@ from pyspark.sql import types as T
 
 from barogram.operators.aggregates import (
     latest_by_key,
-    group_extremes,
     group_means,
     group_totals,
     means_from_totals,
-    means_rollup,
     merge_totals,
 )
 from barogram.operators.cells import STAT_QUALIFIERS, to_cells, with_row_key
-from barogram.operators.cleaning import drop_incomplete, with_month, with_year
+from barogram.operators.cleaning import drop_incomplete, with_year
 from barogram.operators.documents import document, parse_documents, to_documents
 from barogram.functions.codec import bytes_to_double
-from barogram.functions.text import first_chars
 from barogram.schemas import GROUP_TOTALS, KEYED_STAT, YEAR_STAT_FIELDS
 from barogram.session import Tables, new_run_dir
 from barogram.sinks.documents import append_documents, read_index, read_upserted, upsert_documents

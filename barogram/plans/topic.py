@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barogram.functions.dates import is_calendar_date
-from barogram.functions.dialects import MALFORMED, OK
+from barogram.functions.dialects import OK
 from barogram.functions.text import utf8
 from barogram.operators.aggregates import group_means, latest_by_key
 from barogram.operators.cells import OBSERVATION_QUALIFIERS, to_cells

@@ -19,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from barogram.functions.dates import calendar_date
 from barogram.functions.dialects import MALFORMED, OK
 from barogram.functions.text import jtrim, utf8
-from barogram.operators.aggregates import latest_by_key
 from barogram.operators.cleaning import parse_records
 from barogram.sinks.keyed import BATCH, upsert_batch
 from barogram.streaming.runner import start
@@ -175,7 +174,3 @@ MANIFEST = T.StructType(
         T.StructField(BATCH, T.LongType()),
     ]
 )
-
-
-def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return latest_by_key(df, keys, order)
