@@ -31,11 +31,15 @@ def _topic(spark: SparkSession, tables_dir: str, topic: str | None = None) -> Da
 
 
 def _ok_records(spark: SparkSession, tables_dir: str, topic: str | None, distinct: bool = True) -> DataFrame:
-    records = _topic(spark, tables_dir, topic)
-    if distinct:
-        records = distinct_records(records)
-    parsed = parse_records(records, keep=("topic", "partition", "offset"))
-    return parsed.filter(F.col("status") == OK).drop("status")
+    """Ok records parsed strictly, with their positions.
+
+    Copies of a record parse alike, so the copies are dropped after the
+    parse and the filter: the shuffle then moves the narrow parsed rows of
+    ok records only, not the raw values.
+    """
+    parsed = parse_records(_topic(spark, tables_dir, topic), keep=("topic", "partition", "offset"))
+    ok = parsed.filter(F.col("status") == OK).drop("status")
+    return distinct_records(ok) if distinct else ok
 
 
 def decode_topic_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,8 +77,9 @@ def count_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct records per (topic, partition, strict status)."""
-    parsed = parse_records(distinct_records(_topic(spark, tables_dir)), keep=("topic", "partition"))
-    return parsed.groupBy("topic", "partition", "status").agg(F.count(F.lit(1)).alias("records"))
+    parsed = parse_records(_topic(spark, tables_dir), keep=("topic", "partition", "offset"))
+    once = distinct_records(parsed.select("topic", "partition", "offset", "status"))
+    return once.groupBy("topic", "partition", "status").agg(F.count(F.lit(1)).alias("records"))
 
 
 QUARANTINE_COLUMNS = "topic string, partition int, offset bigint, line string, reason string"
@@ -87,16 +92,16 @@ def quarantine_records(spark: SparkSession, tables_dir: str, target: str | None
     in the shared checkpoint folder) and returned read back.
     """
     target = target or posixpath.join(new_run_dir(spark, "quarantine"), "quarantine")
-    records = distinct_records(_topic(spark, tables_dir))
-    parsed = parse_records(records, keep=("topic", "partition", "offset", "value"), with_reason=True)
-    rows = quarantine(parsed).select("topic", "partition", "offset", utf8(F.col("value")).alias("line"), "reason")
+    parsed = parse_records(_topic(spark, tables_dir), keep=("topic", "partition", "offset", "value"), with_reason=True)
+    rows = distinct_records(quarantine(parsed)).select("topic", "partition", "offset", utf8(F.col("value")).alias("line"), "reason")
     rows.write.mode("overwrite").parquet(target)
     return spark.read.schema(QUARANTINE_COLUMNS).parquet(target)
 
 
 def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines published at two or more positions of the topics."""
-    return repeated_values(distinct_records(_topic(spark, tables_dir)))
+    values = _topic(spark, tables_dir).select("topic", "partition", "offset", "value").filter(F.col("value").isNotNull())
+    return repeated_values(distinct_records(values))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
@@ -138,7 +143,8 @@ def implausible_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How records spread over partitions, and each partition's dominant key."""
-    return partition_skew(distinct_records(_topic(spark, tables_dir)))
+    keys = _topic(spark, tables_dir).select("topic", "partition", "offset", "key")
+    return partition_skew(distinct_records(keys))
 
 
 def heavy_hitter_locations(spark: SparkSession, tables_dir: str, support: float = 0.01) -> DataFrame:
