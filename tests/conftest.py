@@ -22,8 +22,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", checkpoints)
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(checkpoints)
     yield session
     session.stop()
 
@@ -38,6 +38,12 @@ def sf001() -> str:
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def scale_dir(request) -> str:
+    """The sample tables at sf0.01 and their odd copy (nulls, repeats, repeated keys)."""
+    return data_dir(request.param)
+
+
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return data_dir("sf0.001")

@@ -29,8 +29,8 @@ def lenient(line: str):
 
 
 @pytest.fixture(scope="module")
-def lines(sf001):
-    return pd.read_parquet(f"{sf001}/weather_files.parquet")
+def lines(scale_dir):
+    return pd.read_parquet(f"{scale_dir}/weather_files.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -56,8 +56,8 @@ def _eq(a, b):
     return a == b
 
 
-def test_dialect_disagreements(spark, sf001, lines):
-    got = files.dialect_disagreements(spark, sf001).toPandas()
+def test_dialect_disagreements(spark, scale_dir, lines):
+    got = files.dialect_disagreements(spark, scale_dir).toPandas()
     ref = {}
     for r in lines.itertuples():
         s = strict(r.line)
@@ -72,8 +72,8 @@ def test_dialect_disagreements(spark, sf001, lines):
     assert got_map == ref
 
 
-def test_file_validation_report(spark, sf001, lines):
-    got = files.file_validation_report(spark, sf001).toPandas().set_index("path")
+def test_file_validation_report(spark, scale_dir, lines):
+    got = files.file_validation_report(spark, scale_dir).toPandas().set_index("path")
     for path, grp in lines.groupby("path"):
         st = [strict(l)[0] for l in grp["line"]]
         row = got.loc[path]
@@ -84,9 +84,9 @@ def test_file_validation_report(spark, sf001, lines):
         assert bool(row.first_line_ok) == (len(first) == 1 and strict(first.iloc[0])[0] == "ok")
 
 
-def test_location_variants(spark, sf001, lines):
-    got = files.location_variants(spark, sf001).toPandas()
-    topic = pd.read_parquet(f"{sf001}/weather_topic.parquet")
+def test_location_variants(spark, scale_dir, lines):
+    got = files.location_variants(spark, scale_dir).toPandas()
+    topic = pd.read_parquet(f"{scale_dir}/weather_topic.parquet")
     raw = []
     for v in topic["value"]:
         s = strict(None if v is None else bytes(v).decode("utf-8", errors="replace"))
@@ -102,8 +102,8 @@ def test_location_variants(spark, sf001, lines):
     assert {r.normalized: (list(r.variants), r.lines) for r in got.itertuples()} == ref
 
 
-def test_rolling_means(spark, sf001, complete):
-    got = analytics.rolling_7day_means(spark, sf001).toPandas().set_index(["location", "date"])
+def test_rolling_means(spark, scale_dir, complete):
+    got = analytics.rolling_7day_means(spark, scale_dir).toPandas().set_index(["location", "date"])
     c = complete[complete["date"].fillna("").str.fullmatch(r"\d{4}-\d{2}-\d{2}")].copy()
     c["day"] = pd.to_datetime(c["date"], format="%Y-%m-%d", errors="coerce")
     c = c[c.day.notna()]
@@ -120,8 +120,8 @@ def test_rolling_means(spark, sf001, complete):
         assert _eq(round(g.rain_7d, 9), round(win.rain.sum(skipna=False), 9))
 
 
-def test_date_gaps(spark, sf001, complete):
-    got = analytics.station_date_gaps(spark, sf001).toPandas()
+def test_date_gaps(spark, scale_dir, complete):
+    got = analytics.station_date_gaps(spark, scale_dir).toPandas()
     c = complete[complete["date"].fillna("").str.fullmatch(r"\d{4}-\d{2}-\d{2}")].copy()
     c["day"] = pd.to_datetime(c["date"], format="%Y-%m-%d", errors="coerce")
     c = c[c.day.notna() & c.location.notna()]
@@ -135,8 +135,8 @@ def test_date_gaps(spark, sf001, complete):
     assert got_set == ref
 
 
-def test_fill_missing(spark, sf001, rows):
-    got = analytics.fill_missing_measures(spark, sf001).toPandas()
+def test_fill_missing(spark, scale_dir, rows):
+    got = analytics.fill_missing_measures(spark, scale_dir).toPandas()
     r = rows[rows["date"].fillna("").str.fullmatch(r"\d{4}-\d{2}-\d{2}")].copy()
     r["day"] = pd.to_datetime(r["date"], format="%Y-%m-%d", errors="coerce")
     r = r[r.day.notna() & r.location.notna()]
@@ -157,8 +157,8 @@ def test_fill_missing(spark, sf001, rows):
     assert all(abs(got_map[k] - ref[k]) < 1e-9 for k in ref)
 
 
-def test_quantile_rank_bounds(spark, sf001, complete):
-    got = analytics.approx_max_temp_quantiles(spark, sf001).toPandas()
+def test_quantile_rank_bounds(spark, scale_dir, complete):
+    got = analytics.approx_max_temp_quantiles(spark, scale_dir).toPandas()
     for r in got.itertuples():
         if r.location is None:
             continue
@@ -170,8 +170,8 @@ def test_quantile_rank_bounds(spark, sf001, complete):
             assert (v < x).sum() <= (q + 0.01) * len(v)
 
 
-def test_distinct_locations_estimate(spark, sf001, complete):
-    got = analytics.approx_distinct_locations(spark, sf001).toPandas()
+def test_distinct_locations_estimate(spark, scale_dir, complete):
+    got = analytics.approx_distinct_locations(spark, scale_dir).toPandas()
     c = complete.assign(year=complete["date"].str[:4])
     for r in got.itertuples():
         sel = c[c.year.isna()] if r.year is None else c[c.year == r.year]
@@ -179,8 +179,8 @@ def test_distinct_locations_estimate(spark, sf001, complete):
         assert r.locations == exact if exact < 20 else abs(r.locations - exact) <= 0.05 * exact
 
 
-def test_station_activity(spark, sf001, complete):
-    got = analytics.station_activity_report(spark, sf001).toPandas().set_index("location")
+def test_station_activity(spark, scale_dir, complete):
+    got = analytics.station_activity_report(spark, scale_dir).toPandas().set_index("location")
     c = complete[complete["date"].fillna("").str.fullmatch(r"\d{4}-\d{2}-\d{2}")].copy()
     c["day"] = pd.to_datetime(c["date"], format="%Y-%m-%d", errors="coerce")
     c = c[c.day.notna() & c.location.notna()]

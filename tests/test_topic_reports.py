@@ -12,8 +12,8 @@ from tests.reference_parse import decode, strict
 
 
 @pytest.fixture(scope="module")
-def records(sf001):
-    df = pd.read_parquet(f"{sf001}/weather_topic.parquet")
+def records(scale_dir):
+    df = pd.read_parquet(f"{scale_dir}/weather_topic.parquet")
     return df
 
 
@@ -37,8 +37,8 @@ def _same_float(a, b):
     return (math.isnan(a) and math.isnan(b)) or a == b
 
 
-def test_parse_matches_python(spark, sf001, records):
-    got = topic.parse_topic_observations(spark, sf001).toPandas()
+def test_parse_matches_python(spark, scale_dir, records):
+    got = topic.parse_topic_observations(spark, scale_dir).toPandas()
     assert len(got) == len(records)
     ref = [strict(decode(v)) for v in records["value"]]
     ref_df = pd.DataFrame(ref, columns=["status", "reason", "date", "location", "min_temp", "max_temp", "rainfall"])
@@ -50,29 +50,29 @@ def test_parse_matches_python(spark, sf001, records):
     assert a.equals(b)
 
 
-def test_line_status_report(spark, sf001, parsed):
-    got = topic.line_status_report(spark, sf001).toPandas().set_index(["topic", "partition", "status"])["records"]
+def test_line_status_report(spark, scale_dir, parsed):
+    got = topic.line_status_report(spark, scale_dir).toPandas().set_index(["topic", "partition", "status"])["records"]
     ref = parsed.groupby(["topic", "partition", "status"]).size()
     assert got.sort_index().to_dict() == ref.sort_index().to_dict()
 
 
-def test_quarantine_reasons(spark, sf001, parsed):
-    got = topic.quarantine_records(spark, sf001).toPandas()
+def test_quarantine_reasons(spark, scale_dir, parsed):
+    got = topic.quarantine_records(spark, scale_dir).toPandas()
     bad = parsed[(parsed.status == "malformed") | ((parsed.status == "ok") & (parsed.date == ""))]
     ref = {(r.topic, r.partition, r.offset): (r.reason if r.status == "malformed" else "empty_date") for r in bad.itertuples()}
     assert {(r.topic, r.partition, r.offset): r.reason for r in got.itertuples()} == ref
 
 
-def test_topic_counts(spark, sf001, records):
-    got = topic.count_topic_messages(spark, sf001).toPandas().set_index(["topic", "partition"])
+def test_topic_counts(spark, scale_dir, records):
+    got = topic.count_topic_messages(spark, scale_dir).toPandas().set_index(["topic", "partition"])
     g = records.groupby(["topic", "partition"])["offset"]
     got = got.reindex(g.max().index)
     assert got["end_offset"].tolist() == (g.max() + 1).tolist()
     assert got["messages"].tolist() == g.nunique().tolist()
 
 
-def test_latest_by_key(spark, sf001, parsed):
-    got = topic.latest_observations(spark, sf001).toPandas()
+def test_latest_by_key(spark, scale_dir, parsed):
+    got = topic.latest_observations(spark, scale_dir).toPandas()
     ok = parsed[(parsed.status == "ok") & (parsed.date != "")]
     ref = ok.sort_values(["offset", "partition"]).groupby(["date", "location"]).tail(1)
     assert len(got) == len(ref)
@@ -80,8 +80,8 @@ def test_latest_by_key(spark, sf001, parsed):
     assert (merged["offset"] == merged["offset_r"]).all() and (merged["partition"] == merged["partition_r"]).all()
 
 
-def test_late_arrivals(spark, sf001, parsed):
-    got = topic.late_arrivals(spark, sf001, days=7).toPandas()
+def test_late_arrivals(spark, scale_dir, parsed):
+    got = topic.late_arrivals(spark, scale_dir, days=7).toPandas()
     ok = parsed[(parsed.status == "ok") & (parsed.topic == "wx.obs.daily")].copy()
     ok["day"] = pd.to_datetime(ok["date"], format="%Y-%m-%d", errors="coerce")
     ok = ok[ok["day"].notna() & ok["date"].str.fullmatch(r"\d{4}-\d{2}-\d{2}")]
@@ -94,8 +94,8 @@ def test_late_arrivals(spark, sf001, parsed):
     assert row.days_late == (ref.seen - ref.day).days and row.max_seen_date == ref.seen.strftime("%Y-%m-%d")
 
 
-def test_date_key_collisions(spark, sf001, parsed):
-    got = topic.date_key_collisions(spark, sf001).toPandas().set_index("date")
+def test_date_key_collisions(spark, scale_dir, parsed):
+    got = topic.date_key_collisions(spark, scale_dir).toPandas().set_index("date")
     ok = parsed[(parsed.status == "ok") & (parsed.topic == "wx.obs.daily") & (parsed.date != "")]
     n = ok.groupby("date")["location"].nunique()
     multi = n[n >= 2]
@@ -104,8 +104,8 @@ def test_date_key_collisions(spark, sf001, parsed):
     assert all(got.loc[d, "kept_location"] == kept[d] for d in multi.index)
 
 
-def test_duplicate_lines(spark, sf001, distinct):
-    got = topic.duplicate_lines(spark, sf001).toPandas()
+def test_duplicate_lines(spark, scale_dir, distinct):
+    got = topic.duplicate_lines(spark, scale_dir).toPandas()
     vals = distinct[distinct["value"].notna()].copy()
     vals["v"] = vals["value"].map(bytes)
     g = vals.groupby("v").size()
@@ -113,8 +113,8 @@ def test_duplicate_lines(spark, sf001, distinct):
     assert got["positions"].sum() == int(g[g >= 2].sum())
 
 
-def test_partition_skew(spark, sf001, distinct):
-    got = topic.topic_partition_skew(spark, sf001).toPandas().set_index(["topic", "partition"])
+def test_partition_skew(spark, scale_dir, distinct):
+    got = topic.topic_partition_skew(spark, scale_dir).toPandas().set_index(["topic", "partition"])
     for (t, p), grp in distinct.groupby(["topic", "partition"]):
         row = got.loc[(t, p)]
         assert row.records == len(grp)
@@ -129,8 +129,8 @@ def test_partition_skew(spark, sf001, distinct):
     assert abs(got.groupby(level=0)["share"].sum() - 1.0).max() < 1e-12
 
 
-def test_heavy_hitters_bounds(spark, sf001, parsed):
-    got = topic.heavy_hitter_locations(spark, sf001).toPandas().set_index("location")["est_records"]
+def test_heavy_hitters_bounds(spark, scale_dir, parsed):
+    got = topic.heavy_hitter_locations(spark, scale_dir).toPandas().set_index("location")["est_records"]
     ok = parsed[parsed.status == "ok"]
     n = len(ok)
     c = ok.groupby("location").size()
@@ -139,8 +139,8 @@ def test_heavy_hitters_bounds(spark, sf001, parsed):
     assert all(c[l] <= got[l] <= c[l] + 0.005 * n for l in got.index)
 
 
-def test_implausible_values(spark, sf001, parsed):
-    got = topic.implausible_values(spark, sf001).toPandas()
+def test_implausible_values(spark, scale_dir, parsed):
+    got = topic.implausible_values(spark, scale_dir).toPandas()
     ok = parsed[parsed.status == "ok"]
 
     def reason(r):
@@ -157,8 +157,8 @@ def test_implausible_values(spark, sf001, parsed):
     assert {(r.topic, r.partition, r.offset): r.reason for r in got.itertuples()} == ref
 
 
-def test_yearly_stats_latest_readings(spark, sf001, parsed):
-    got = topic.yearly_stats_latest_readings(spark, sf001).toPandas().set_index(["year", "location"])
+def test_yearly_stats_latest_readings(spark, scale_dir, parsed):
+    got = topic.yearly_stats_latest_readings(spark, scale_dir).toPandas().set_index(["year", "location"])
     ok = parsed[(parsed.status == "ok") & (parsed.date != "")]
     latest = ok.sort_values(["offset", "partition"]).groupby(["date", "location"]).tail(1).copy()
     latest["year"] = latest["date"].str[:4]
@@ -169,9 +169,9 @@ def test_yearly_stats_latest_readings(spark, sf001, parsed):
         assert _same_float(round(got.loc[k, "avg_max_temp"], 6), round(r.m, 6))
 
 
-def test_consumer_lag_and_resume(spark, sf001, records):
-    commits = pd.read_parquet(f"{sf001}/consumer_offsets.parquet")
-    got = offsets.consumer_group_lag(spark, sf001).toPandas().set_index(["group_id", "topic", "partition"])
+def test_consumer_lag_and_resume(spark, scale_dir, records):
+    commits = pd.read_parquet(f"{scale_dir}/consumer_offsets.parquet")
+    got = offsets.consumer_group_lag(spark, scale_dir).toPandas().set_index(["group_id", "topic", "partition"])
     end = records.groupby(["topic", "partition"])["offset"].max() + 1
     latest = commits.sort_values(["commit_time", "committed_offset"]).groupby(["group_id", "topic", "partition"]).tail(1)
     for r in latest.itertuples():
@@ -179,7 +179,7 @@ def test_consumer_lag_and_resume(spark, sf001, records):
         assert row.committed_offset == r.committed_offset
         e = end.get((r.topic, r.partition))
         assert (pd.isna(row.end_offset) and e is None) or row.lag == e - r.committed_offset
-    pos = offsets.group_resume_positions(spark, sf001).toPandas().set_index(["topic", "partition"])
+    pos = offsets.group_resume_positions(spark, scale_dir).toPandas().set_index(["topic", "partition"])
     start = records.groupby(["topic", "partition"])["offset"].min()
     mine = latest[latest.group_id == "wx-ingest"].set_index(["topic", "partition"])["committed_offset"]
     for k in start.index:
@@ -192,9 +192,9 @@ def test_consumer_lag_and_resume(spark, sf001, records):
             assert tuple(pos.loc[k]) == (start[k], "out_of_range")
 
 
-def test_offset_anomalies(spark, sf001, records):
-    commits = pd.read_parquet(f"{sf001}/consumer_offsets.parquet").drop_duplicates()
-    got = offsets.offset_commit_anomalies(spark, sf001).toPandas()
+def test_offset_anomalies(spark, scale_dir, records):
+    commits = pd.read_parquet(f"{scale_dir}/consumer_offsets.parquet").drop_duplicates()
+    got = offsets.offset_commit_anomalies(spark, scale_dir).toPandas()
     end = records.groupby(["topic", "partition"])["offset"].max() + 1
     start = records.groupby(["topic", "partition"])["offset"].min()
     ref = set()
@@ -215,10 +215,10 @@ def test_offset_anomalies(spark, sf001, records):
     assert {(r.group_id, r.topic, r.partition, r.committed_offset, r.anomaly) for r in got.itertuples()} == ref
 
 
-def test_offset_gaps(spark, sf001, distinct):
+def test_offset_gaps(spark, scale_dir, distinct):
     from barogram.operators.topics import offset_gaps
 
-    got = topic.topic_offset_gaps(spark, sf001).toPandas()
+    got = topic.topic_offset_gaps(spark, scale_dir).toPandas()
     ref = set()
     for (t, p), grp in distinct.groupby(["topic", "partition"]):
         offs = sorted(grp["offset"])
@@ -227,18 +227,18 @@ def test_offset_gaps(spark, sf001, distinct):
                 ref.add((t, p, a + 1, b - 1, b - a - 1))
     assert {(r.topic, r.partition, r.gap_start, r.gap_end, r.missing) for r in got.itertuples()} == ref
     # Tiny blocks force every gap across a block boundary through the block table.
-    small = offset_gaps(spark.read.parquet(f"{sf001}/weather_topic.parquet"), block=7).toPandas()
+    small = offset_gaps(spark.read.parquet(f"{scale_dir}/weather_topic.parquet"), block=7).toPandas()
     assert {(r.topic, r.partition, r.gap_start, r.gap_end, r.missing) for r in small.itertuples()} == ref
 
 
-def test_late_arrivals_small_blocks(spark, sf001):
+def test_late_arrivals_small_blocks(spark, scale_dir):
     from barogram.operators.topics import late_records
     from barogram.functions.dates import is_calendar_date
     from barogram.operators.cleaning import parse_records
     from barogram.sources.topic import distinct_records
     from pyspark.sql import functions as F
 
-    records = distinct_records(spark.read.parquet(f"{sf001}/weather_topic.parquet").filter(F.col("topic") == "wx.obs.daily"))
+    records = distinct_records(spark.read.parquet(f"{scale_dir}/weather_topic.parquet").filter(F.col("topic") == "wx.obs.daily"))
     ok = parse_records(records).filter((F.col("status") == "ok") & is_calendar_date(F.col("date")))
     big = {tuple(r) for r in late_records(ok).collect()}
     small = {tuple(r) for r in late_records(ok, block=5).collect()}
