@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from barogram.operators.cleaning import MalformedRecordError
 from barogram.operators.offsets import resume_positions
 from barogram.operators.cells import newest_cells
-from barogram.session import Tables, new_run_dir
+from barogram.session import Tables, bounded_broadcast, new_run_dir
 from barogram.sources.topic import topic_stream_at
 from barogram.streaming.ingest import IngestSpec, read_ingested, seed_table, start_ingest
 from barogram.streaming.runner import AVAILABLE_NOW, run_to_end, stop_after
 
 DAILY = "wx.obs.daily"
+# Start positions are one row per topic partition; above this many rows the
+# join falls back to a regular shuffle join.
+MAX_BROADCAST_ROWS = 100_000
 
 
 def _records(spark: SparkSession, tables_dir: str, topic: str = DAILY, max_files: int | None = None) -> DataFrame:
@@ -112,9 +115,8 @@ def ingest_resume_from_offsets(
     existing = newest_cells(t.cells())
     seed_table(existing, spec)
     log = t.topic().filter(F.col("topic") == topic)
-    # One row per partition of one topic: small enough to ship to every task.
     starts = resume_positions(t.offsets(), log, group).select("topic", "partition", "start_offset")
-    records = _records(spark, tables_dir, topic).join(F.broadcast(starts), ["topic", "partition"])
+    records = _records(spark, tables_dir, topic).join(bounded_broadcast(starts, MAX_BROADCAST_ROWS), ["topic", "partition"])
     records = records.filter(F.col("offset") >= F.col("start_offset")).drop("start_offset")
     _run(records, spec, posixpath.join(run, "checkpoint"), reset=False)
     return _result(spark, spec)

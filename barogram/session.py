@@ -13,6 +13,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barogram.schemas import COMMITTED_OFFSET, FILE_LINE, TOPIC_RECORD
 
@@ -30,6 +31,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return posixpath.join(shared_dir(spark), "barogram", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+
+    The check is one small job on what is normally an aggregate; a larger
+    side is left to the planner, which then shuffles both sides.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has cores.
 
