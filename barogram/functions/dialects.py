@@ -43,44 +43,47 @@ MEASURES = ("min_temp", "max_temp", "rainfall")
 OBSERVATION_FIELDS = ("date", "location") + MEASURES
 
 
-# Whole-line patterns of the strict dialect, applied to the trimmed line with
-# its trailing commas removed. A line is missing when field 3, 4 or 5 exists
-# and is NA after trimming: the fields before it then exist too and are not
-# NA, so this is the same as checking fields 3 to 5 in turn. A line is ok
-# when fields 3 to 5 all exist and are numbers.
+# Patterns of the strict dialect, applied to the first five fields of the
+# trimmed line (trailing commas removed); later fields never matter. A line
+# is missing when field 3, 4 or 5 exists and is NA after trimming: the fields
+# before it then exist too and are not NA, so this is the same as checking
+# fields 3 to 5 in turn. A line is ok when fields 3 to 5 all exist and are
+# numbers.
 _WS = r"[\x00-\x20]*"
 MISSING_LINE = rf"^[^,]*,[^,]*,([^,]*,){{0,2}}{_WS}NA{_WS}(,|\z)"
-OK_LINE = rf"^[^,]*,[^,]*,{_WS}{NUMBER_SYNTAX}{_WS},{_WS}{NUMBER_SYNTAX}{_WS},{_WS}{NUMBER_SYNTAX}{_WS}(,[\s\S]*)?\z"
+OK_LINE = rf"^[^,]*,[^,]*,{_WS}{NUMBER_SYNTAX}{_WS},{_WS}{NUMBER_SYNTAX}{_WS},{_WS}{NUMBER_SYNTAX}{_WS}\z"
 
 
 def strict_parse(df: DataFrame, line: Column, keep: Sequence[str] = (), with_reason: bool = False) -> DataFrame:
     """Strict parse of ``line`` over ``df``: status, (reason,) and five fields.
 
-    The status comes from two whole-line patterns, so a filter on it (which
-    Spark pushes below the projections) costs two regular expressions per
-    row. The fields are read from the split only for ok lines. ``keep``
-    names input columns carried in front.
+    The status comes from two patterns over the first five fields, so a
+    filter on it (which Spark pushes below the projections) costs two short
+    regular expressions per row. The fields are read from the split only for
+    ok lines. ``keep`` names input columns carried in front.
     """
     carried = [F.col(c) for c in keep]
     names = list(keep)
-    trimmed = df.select(
-        *carried, F.rtrim(jtrim(line), F.lit(",")).alias("_t")
-    )
-    t = F.col("_t")
+    # Only the first five fields matter to the strict parse; cutting the line
+    # there keeps long trailing notes out of the regular expressions and the
+    # split.
+    head = F.substring_index(F.rtrim(jtrim(line), F.lit(",")), ",", 5)
+    trimmed = df.select(*carried, head.alias("_h"))
+    h = F.col("_h")
     status = (
-        F.when(t.isNull(), F.lit(MALFORMED))
-        .when(t.rlike(MISSING_LINE), F.lit(MISSING))
-        .when(t.rlike(OK_LINE), F.lit(OK))
+        F.when(h.isNull(), F.lit(MALFORMED))
+        .when(h.rlike(MISSING_LINE), F.lit(MISSING))
+        .when(h.rlike(OK_LINE), F.lit(OK))
         .otherwise(F.lit(MALFORMED))
     )
-    staged = trimmed.select(*names, "_t", status.alias("status"))
+    staged = trimmed.select(*names, "_h", status.alias("status"))
     ok = F.col("status") == OK
-    parts = F.split(F.col("_t"), ",")
+    parts = F.split(F.col("_h"), ",")
     out = [*names, "status"]
     extra = []
     if with_reason:
         reason = (
-            F.when(F.col("_t").isNull(), F.lit(NULL_VALUE))
+            F.when(F.col("_h").isNull(), F.lit(NULL_VALUE))
             .when(F.col("status") != MALFORMED, F.lit(None).cast("string"))
             .when(F.size(parts) < 5, F.lit(TOO_FEW_FIELDS))
             .otherwise(F.lit(BAD_NUMBER))

@@ -50,7 +50,10 @@ def spread(df: DataFrame) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    # Rows are spread by a seeded random key. Spark does not push filters
+    # below a repartitioning on a nondeterministic key, so the parsing and
+    # filtering that follow run in the spread tasks, not in the scan task.
+    return df.repartition(cores, F.rand(seed=17))
 
 
 @dataclass(frozen=True)
