@@ -19,7 +19,7 @@ from barogram.operators.aggregates import group_means, latest_by_key
 from barogram.operators.cells import OBSERVATION_QUALIFIERS, to_cells
 from barogram.operators.cleaning import drop_missing, parse_records, quarantine
 from barogram.operators.topics import late_records, offset_gaps, partition_skew, repeated_values, topic_counts
-from barogram.session import Tables, new_run_dir
+from barogram.session import Tables, new_run_dir, spread
 from barogram.sources.topic import decode_values, distinct_records, topic_replay
 
 DAILY = "wx.obs.daily"
@@ -30,6 +30,12 @@ def _topic(spark: SparkSession, tables_dir: str, topic: str | None = None) -> Da
     return records if topic is None else records.filter(F.col("topic") == topic)
 
 
+def _parsed(spark: SparkSession, tables_dir: str, topic: str | None, keep=("topic", "partition", "offset"), with_reason: bool = False) -> DataFrame:
+    """Topic records parsed strictly; only the columns the parse needs are read."""
+    records = _topic(spark, tables_dir, topic).select(*dict.fromkeys([*keep, "value"]))
+    return parse_records(spread(records), keep=keep, with_reason=with_reason)
+
+
 def _ok_records(spark: SparkSession, tables_dir: str, topic: str | None, distinct: bool = True) -> DataFrame:
     """Ok records parsed strictly, with their positions.
 
@@ -37,7 +43,7 @@ def _ok_records(spark: SparkSession, tables_dir: str, topic: str | None, distinc
     parse and the filter: the shuffle then moves the narrow parsed rows of
     ok records only, not the raw values.
     """
-    parsed = parse_records(_topic(spark, tables_dir, topic), keep=("topic", "partition", "offset"))
+    parsed = _parsed(spark, tables_dir, topic)
     ok = parsed.filter(F.col("status") == OK).drop("status")
     return distinct_records(ok) if distinct else ok
 
@@ -49,12 +55,12 @@ def decode_topic_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_topic_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every topic record parsed strictly, with status ok, missing or malformed."""
-    return parse_records(_topic(spark, tables_dir))
+    return _parsed(spark, tables_dir, None, keep=("partition", "offset"))
 
 
 def drop_missing_records(spark: SparkSession, tables_dir: str, on_malformed: str = "fail") -> DataFrame:
     """Ok topic records; NA records dropped; malformed ones fail (or drop)."""
-    return drop_missing(parse_records(_topic(spark, tables_dir)), on_malformed=on_malformed)
+    return drop_missing(_parsed(spark, tables_dir, None, keep=("partition", "offset")), on_malformed=on_malformed)
 
 
 def latest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +83,7 @@ def count_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct records per (topic, partition, strict status)."""
-    parsed = parse_records(_topic(spark, tables_dir), keep=("topic", "partition", "offset"))
+    parsed = _parsed(spark, tables_dir, None)
     once = distinct_records(parsed.select("topic", "partition", "offset", "status"))
     return once.groupBy("topic", "partition", "status").agg(F.count(F.lit(1)).alias("records"))
 
@@ -92,7 +98,7 @@ def quarantine_records(spark: SparkSession, tables_dir: str, target: str | None
     in the shared checkpoint folder) and returned read back.
     """
     target = target or posixpath.join(new_run_dir(spark, "quarantine"), "quarantine")
-    parsed = parse_records(_topic(spark, tables_dir), keep=("topic", "partition", "offset", "value"), with_reason=True)
+    parsed = _parsed(spark, tables_dir, None, keep=("topic", "partition", "offset", "value"), with_reason=True)
     rows = distinct_records(quarantine(parsed)).select("topic", "partition", "offset", utf8(F.col("value")).alias("line"), "reason")
     rows.write.mode("overwrite").parquet(target)
     return spark.read.schema(QUARANTINE_COLUMNS).parquet(target)

@@ -41,19 +41,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+    """Spread an input that comes in fewer splits than the cluster has cores.
 
     A Parquet file with one row group is read by one task, and every narrow
-    step after it (the line parsing above all) would run in that task. When
-    the scan already has enough splits, as large inputs do, it is left alone.
+    step after it (the line parsing above all) would run in that task. Such
+    a small input is redistributed and checkpointed to the shared folder:
+    the checkpoint also keeps Spark from pushing the parse filters back into
+    the single scan task. Select the needed columns first. Inputs that
+    already have enough splits, as large ones do, are returned untouched.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    # Rows are spread by a seeded random key. Spark does not push filters
-    # below a repartitioning on a nondeterministic key, so the parsing and
-    # filtering that follow run in the spread tasks, not in the scan task.
-    return df.repartition(cores, F.rand(seed=17))
+    return df.repartition(cores).checkpoint(eager=True)
 
 
 @dataclass(frozen=True)
@@ -68,11 +68,11 @@ class Tables:
 
     def files(self) -> DataFrame:
         """Lines of the CSV export files: path, line_no, line."""
-        return spread(self.spark.read.schema(FILE_LINE).parquet(self.path("weather_files")))
+        return self.spark.read.schema(FILE_LINE).parquet(self.path("weather_files"))
 
     def topic(self) -> DataFrame:
         """Captured records of the observation topics."""
-        return spread(self.spark.read.schema(TOPIC_RECORD).parquet(self.path("weather_topic")))
+        return self.spark.read.schema(TOPIC_RECORD).parquet(self.path("weather_topic"))
 
     def cells(self) -> DataFrame:
         """Cells of the keyed observation table left by earlier runs."""
