@@ -1,4 +1,4 @@
-"""Reference SQL of the batch statistics, for DuckDB over the raw tables.
+"""Independent SQL of the batch statistics, for DuckDB over the raw tables.
 
 Each constant is one query, written independently of the Spark code, over
 views named after the raw tables (``weather_files`` and so on). The tests run

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barogram.functions.dialects import lenient_parse, strict_parse
-from tests.reference_parse import jtrim, strict, to_double
+from tests.python_parse import jtrim, strict, to_double
 
 NUMBERS = ["1", "-2.5", "+4.5", "1e1", "3d", "2.f", ".5", "5.", "NaN", "-Infinity", "nan", "inf", "1_0", "0x1p3", "1e", "--1", "12.5E-3D"]
 TOKENS = ["NA", " NA ", "na", "", "\\N", "\t", " 7 ", "\"North", "East\""]
@@ -45,7 +45,7 @@ def same(a, b):
 
 @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(line, min_size=200, max_size=400))
-def test_dialects_match_reference(spark, lines):
+def test_dialects_match_plain_python(spark, lines):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
     got_strict = {r.i: r for r in strict_parse(df, F.col("line"), keep=["i"], with_reason=True).collect()}
     got_lenient = {r.i: r for r in lenient_parse(df, F.col("line"), keep=["i"]).collect()}

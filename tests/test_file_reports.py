@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from barogram.plans import analytics, files
-from tests.reference_parse import jtrim, strict, to_double
+from tests.python_parse import jtrim, strict, to_double
 
 
 def lenient(line: str):

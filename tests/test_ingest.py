@@ -113,7 +113,7 @@ def test_resume_from_committed_offsets(spark):
     assert table["2020-01-02"] == ("North", 4.0, 22.0, 2.0)
 
 
-def test_reference_ingest_raises_on_real_shape(spark):
+def test_stop_at_first_malformed_raises(spark):
     root = write_tables(spark, topic=topic_rows(GOLDEN_LINES + ["2020-01-10,North,na,2,3"]))
     with pytest.raises(MalformedRecordError):
         ingest_plans.ingest_observations(spark, root)

@@ -10,7 +10,7 @@ import pytest
 from barogram.operators.ordering import number_rows
 from barogram.plans import publish, stats, streams
 from barogram.sources.delimited import delimited_scan
-from tests.reference_parse import decode, strict
+from tests.python_parse import decode, strict
 
 
 @pytest.fixture(scope="module")

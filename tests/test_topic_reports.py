@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from barogram.plans import offsets, topic
-from tests.reference_parse import decode, strict
+from tests.python_parse import decode, strict
 
 
 @pytest.fixture(scope="module")
