@@ -1,4 +1,7 @@
-"""Keyed-table cells and search documents, against pandas versions over sf0.01."""
+"""Keyed-table cells and search documents, against pandas versions over sf0.01.
+
+The small frames built inside the tests are made up for them.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""The streaming ingest: any micro-batch split, restarts, repeats and bad records."""
+"""The streaming ingest: any micro-batch split, restarts, repeats and bad records.
+
+Every topic record and stored cell in this module is made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""The continuous jobs give the batch answer over the same records."""
+"""The continuous jobs give the batch answer over the same records.
+
+The small frames built inside the tests are made up for them.
+"""
 
 from __future__ import annotations
 

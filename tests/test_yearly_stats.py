@@ -1,4 +1,7 @@
-"""The batch jobs on the seven-line example and their rerun behaviour."""
+"""The batch jobs on the seven-line example and their rerun behaviour.
+
+Every export line in this module is made up for the test.
+"""
 
 from __future__ import annotations
 
