@@ -20,6 +20,7 @@ from barogram.functions.dates import calendar_date
 from barogram.functions.dialects import MALFORMED, OK
 from barogram.functions.text import jtrim, utf8
 from barogram.operators.cleaning import parse_records
+from barogram.session import spread
 from barogram.sinks.keyed import BATCH, upsert_batch
 from barogram.streaming.runner import start
 
@@ -103,13 +104,18 @@ def distinct_lines_stream(records: DataFrame, sink: str, checkpoint: str, trigge
 
 
 def latest_per_location_stream(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Station status: per location the record with the greatest date, then offset, partition."""
-    ok = _ok(records).filter(calendar_date(F.col("date")).isNotNull())
+    """Station status: per location the record with the greatest date, then offset, partition.
+
+    The parse runs inside each micro-batch, after a small batch is spread
+    over the cores.
+    """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, table, ["location"], ["date", "offset", "partition"])
+        rows = spread(batch.select("topic", "partition", "offset", "value"))
+        ok = _ok(rows).filter(calendar_date(F.col("date")).isNotNull())
+        upsert_batch(ok, batch_id, table, ["location"], ["date", "offset", "partition"])
 
-    return start(ok.writeStream.foreachBatch(upsert), checkpoint, trigger)
+    return start(records.writeStream.foreachBatch(upsert), checkpoint, trigger)
 
 
 def daily_counts_stream(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, lateness: str = "30 days") -> StreamingQuery:
