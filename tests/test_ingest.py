@@ -126,3 +126,18 @@ def test_stream_source_reads_single_file_topic(spark):
     root = write_tables(spark, topic=topic_rows(GOLDEN_LINES))
     stream = topic_stream(spark, root, "wx.obs.daily", file_pattern="weather_topic.parquet")
     assert stream.isStreaming
+
+
+def test_retried_micro_batch_is_written_once(spark):
+    from barogram.streaming.ingest import _apply_batch, reset_ingest
+
+    work = new_dir()
+    spec = IngestSpec(table=os.path.join(work, "table"), on_malformed="drop")
+    reset_ingest(spark, spec)
+    batch = spark.createDataFrame(topic_rows(GOLDEN_LINES), TOPIC_RECORD)
+    _apply_batch(spec, batch, 0)
+    _apply_batch(spec, batch, 0)
+    stored = spark.read.parquet(spec.table)
+    assert stored.count() == 3
+    table = {r.row_key: (r.location, r.min_temp, r.max_temp, r.rainfall) for r in read_ingested(spark, spec).collect()}
+    assert table == BY_DATE
