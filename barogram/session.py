@@ -12,6 +12,7 @@ import posixpath
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,12 @@ from barogram.schemas import COMMITTED_OFFSET, FILE_LINE, TOPIC_RECORD
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder from ``spark.checkpoint.dir``."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        try:
+            path = spark.sparkContext.getCheckpointDir()
+        except PySparkException:
+            path = None
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return path
@@ -50,8 +56,13 @@ def spread(df: DataFrame) -> DataFrame:
     the single scan task. Select the needed columns first. Inputs that
     already have enough splits, as large ones do, are returned untouched.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except PySparkException:
+        # Sessions without RDD access (Spark Connect) leave splitting to the server.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores).checkpoint(eager=True)
 
