@@ -12,7 +12,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from barogram.plans.ingest import DAILY
+from barogram.plans.ingest import DAILY, FILES_PER_BATCH
 from barogram.schemas import TOPIC_RECORD
 from barogram.session import Tables, new_run_dir
 from barogram.sinks.keyed import read_keyed
@@ -22,7 +22,7 @@ from barogram.streaming.runner import AVAILABLE_NOW, run_to_end
 
 
 def _records(spark: SparkSession, tables_dir: str, topic: str | None) -> DataFrame:
-    return topic_stream_at(spark, Tables(spark, tables_dir).path("weather_topic"), topic)
+    return topic_stream_at(spark, Tables(spark, tables_dir).path("weather_topic"), topic, FILES_PER_BATCH)
 
 
 def streaming_yearly_stats(spark: SparkSession, tables_dir: str, topic: str = DAILY) -> DataFrame:
