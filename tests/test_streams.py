@@ -109,3 +109,27 @@ def test_publish_csv_lines(spark, sf001):
     expected = [l[:-1] if l.endswith("\r") else l for l in body["line"]]
     assert [bytes(v).decode("utf-8") for v in got["value"]] == expected
     assert got["key"].isna().all()
+
+
+def test_stream_jobs_do_not_depend_on_the_split(spark):
+    import os
+
+    from barogram.schemas import TOPIC_RECORD
+    from barogram.streaming import jobs
+    from barogram.streaming.runner import AVAILABLE_NOW, run_to_end
+    from tests.tables import GOLDEN_LINES, new_dir, topic_rows
+
+    rows = topic_rows(GOLDEN_LINES)
+    rows = rows + [rows[1], rows[6]]  # records captured twice
+    results = []
+    for per_file in (1, 3, 9):
+        folder = new_dir()
+        for i in range(0, len(rows), per_file):
+            spark.createDataFrame(rows[i:i + per_file], TOPIC_RECORD).coalesce(1).write.parquet(os.path.join(folder, f"f{i:03d}"))
+        source = spark.readStream.schema(TOPIC_RECORD).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(folder)
+        work = new_dir()
+        run_to_end(jobs.yearly_stats_stream(source, os.path.join(work, "stats"), os.path.join(work, "cp"), AVAILABLE_NOW))
+        got = jobs.read_latest_version(spark.read.parquet(os.path.join(work, "stats")))
+        results.append(sorted((r.year, r.location, r.avg_min_temp, r.avg_max_temp, r.avg_rainfall) for r in got.collect()))
+    assert results[0] == results[1] == results[2]
+    assert results[0] == [("2019", "North", 1.0, 10.0, 0.0), ("2020", "North", 3.0, 21.0, 1.5), ("2020", "South", 7.0, 29.0, 4.5)]
