@@ -243,3 +243,51 @@ def test_late_arrivals_small_blocks(spark, scale_dir):
     big = {tuple(r) for r in late_records(ok).collect()}
     small = {tuple(r) for r in late_records(ok, block=5).collect()}
     assert big == small and len(big) > 0
+
+
+def test_resume_from_offsets_brute_force(spark, scale_dir, parsed):
+    import struct
+
+    from barogram.plans import ingest
+
+    got = {r.row_key: (r.location, r.min_temp) for r in ingest.ingest_resume_from_offsets(spark, scale_dir).collect()}
+    cells = pd.read_parquet(f"{scale_dir}/weather_cells.parquet")
+    cells["rk"] = cells.row_key.map(lambda b: bytes(b).decode("utf-8", errors="replace"))
+    newest = cells.sort_values("version").groupby(["rk", "qualifier"]).tail(1)
+    table = {}
+    for r in newest.itertuples():
+        row = table.setdefault(r.rk, {"location": None, "min_temp": None})
+        if r.qualifier == "location":
+            row["location"] = bytes(r.value).decode("utf-8", errors="replace")
+        if r.qualifier == "min_temp":
+            b = bytes(r.value)
+            row["min_temp"] = struct.unpack(">d", b)[0] if len(b) == 8 else None
+    commits = pd.read_parquet(f"{scale_dir}/consumer_offsets.parquet")
+    mine = commits[(commits.group_id == "wx-ingest") & (commits.topic == "wx.obs.daily")]
+    latest = mine.sort_values(["commit_time", "committed_offset"]).groupby("partition").tail(1).set_index("partition")["committed_offset"]
+    daily = parsed[parsed.topic == "wx.obs.daily"]
+    bounds = daily.groupby("partition")["offset"].agg(["min", "max"])
+    start = {p: (latest[p] if p in latest.index and b["min"] <= latest[p] <= b["max"] + 1 else b["min"]) for p, b in bounds.iterrows()}
+    new = daily[(daily.status == "ok") & (daily.date != "")]
+    new = new[new.apply(lambda r: r.offset >= start[r.partition], axis=1)]
+    for r in new.sort_values(["offset", "partition"]).itertuples():
+        table[r.date] = {"location": r.location, "min_temp": r.min_temp}
+    assert set(got) == set(table)
+    for k, v in table.items():
+        assert got[k][0] == v["location"]
+        assert _same_float(got[k][1], v["min_temp"])
+
+
+def test_stream_ingests_match_brute_force(spark, scale_dir, parsed):
+    from barogram.plans import ingest
+
+    daily = parsed[(parsed.topic == "wx.obs.daily") & (parsed.status == "ok") & (parsed.date != "")]
+    ordered = daily.sort_values(["offset", "partition"])
+    by_date = ordered.groupby("date").tail(1).set_index("date")
+    got = {r.row_key: r for r in ingest.ingest_observations_quarantine(spark, scale_dir).collect()}
+    assert set(got) == set(by_date.index)
+    assert all(got[d].location == by_date.loc[d, "location"] and _same_float(got[d].rainfall, by_date.loc[d, "rainfall"]) for d in by_date.index)
+    by_pair = ordered.groupby(["date", "location"]).tail(1).set_index(["date", "location"])
+    got_pairs = {(r.date, r.location): r for r in ingest.ingest_by_station_date(spark, scale_dir).collect()}
+    assert set(got_pairs) == set(by_pair.index)
+    assert all(_same_float(got_pairs[k].max_temp, by_pair.loc[k, "max_temp"]) for k in by_pair.index)
