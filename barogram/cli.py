@@ -50,6 +50,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "implausible_values": topic.implausible_values,
     "partition_skew": topic.topic_partition_skew,
     "offset_gaps": topic.topic_offset_gaps,
+    "arrival_delay_quantiles": topic.arrival_delay_quantiles,
     "heavy_hitter_locations": topic.heavy_hitter_locations,
     "dialect_disagreements": files.dialect_disagreements,
     "file_validation_report": files.file_validation_report,

@@ -12,7 +12,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barogram.functions.dates import is_calendar_date
+from barogram.functions.dates import calendar_date, is_calendar_date
 from barogram.functions.dialects import OK
 from barogram.functions.text import utf8
 from barogram.operators.aggregates import group_means, latest_by_key
@@ -189,3 +189,24 @@ def observations_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranges of offsets missing inside each topic partition's retained span."""
     return offset_gaps(_topic(spark, tables_dir))
+
+
+def arrival_delay_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """How long observations take to reach the topic, per topic partition.
+
+    The delay is the number of days from an ok record's observation date to
+    the date of its record time. Approximate 50th, 90th and 99th percentiles
+    come from a mergeable quantile summary (rank error 1/accuracy), so the
+    busiest partition is summarised in every task before the shuffle.
+    """
+    ok = _parsed(spark, tables_dir, None, keep=("topic", "partition", "offset", "timestamp"))
+    ok = distinct_records(ok.filter(F.col("status") == OK))
+    delays = ok.select(
+        "topic", "partition",
+        F.datediff(F.to_date("timestamp"), calendar_date(F.col("date"))).alias("delay_days"),
+    ).filter(F.col("delay_days").isNotNull())
+    q = F.percentile_approx("delay_days", [0.5, 0.9, 0.99], accuracy)
+    return delays.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("records"), q.alias("q")).select(
+        "topic", "partition", "records",
+        F.col("q")[0].alias("p50_days"), F.col("q")[1].alias("p90_days"), F.col("q")[2].alias("p99_days"),
+    )

@@ -291,3 +291,18 @@ def test_stream_ingests_match_brute_force(spark, scale_dir, parsed):
     got_pairs = {(r.date, r.location): r for r in ingest.ingest_by_station_date(spark, scale_dir).collect()}
     assert set(got_pairs) == set(by_pair.index)
     assert all(_same_float(got_pairs[k].max_temp, by_pair.loc[k, "max_temp"]) for k in by_pair.index)
+
+
+def test_arrival_delay_quantiles(spark, scale_dir, parsed):
+    got = topic.arrival_delay_quantiles(spark, scale_dir).toPandas().set_index(["topic", "partition"])
+    ok = parsed[parsed.status == "ok"].copy()
+    ok["day"] = pd.to_datetime(ok["date"], format="%Y-%m-%d", errors="coerce")
+    ok = ok[ok["day"].notna() & ok["date"].str.fullmatch(r"\d{4}-\d{2}-\d{2}")]
+    ok["delay"] = (ok["timestamp"].dt.normalize() - ok["day"]).dt.days
+    for k, grp in ok.groupby(["topic", "partition"]):
+        row = got.loc[k]
+        v = grp["delay"]
+        assert row.records == len(v)
+        for q, x in ((0.5, row.p50_days), (0.9, row.p90_days), (0.99, row.p99_days)):
+            assert (v <= x).sum() >= (q - 0.01) * len(v)
+            assert (v < x).sum() <= (q + 0.01) * len(v)
