@@ -17,9 +17,8 @@ def log_bounds(records: DataFrame) -> DataFrame:
 
 def latest_commits(commits: DataFrame) -> DataFrame:
     """Per (group, topic, partition) the newest commit, ties to the greater offset."""
-    return commits.groupBy(*GROUP_PARTITION).agg(
-        F.max_by("committed_offset", F.struct("commit_time", "committed_offset")).alias("committed_offset")
-    )
+    newest = F.max(F.struct("commit_time", "committed_offset"))
+    return commits.groupBy(*GROUP_PARTITION).agg(newest["committed_offset"].alias("committed_offset"))
 
 
 def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
