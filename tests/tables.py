@@ -33,6 +33,13 @@ def topic_rows(lines, topic="wx.obs.daily", partition=0, first_offset=0, minutes
 
 
 def new_dir() -> str:
+    """A new folder for one test's tables, under the session's checkpoint folder."""
+    spark = SparkSession.getActiveSession()
+    base = spark.conf.get("spark.checkpoint.dir", None) if spark is not None else None
+    if base and "://" not in base.replace("file://", ""):
+        root = os.path.join(base.replace("file://", "").replace("file:", ""), "barogram-tests")
+        os.makedirs(root, exist_ok=True)
+        return tempfile.mkdtemp(prefix="run-", dir=root)
     return tempfile.mkdtemp(prefix="barogram-test-")
 
 
