@@ -38,9 +38,9 @@ def _powers(n: int) -> np.ndarray:
     return np.cumprod(out)
 
 
-def _hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_words(data: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and start of each word of ``data``."""
-    inside = _IS_WORD[data]
+    inside = is_word[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
@@ -52,14 +52,17 @@ def _hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mix(np.add.reduceat(values, first) + lengths.astype(np.uint64)), starts
 
 
-def hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start of each word of a byte array, ``CHUNK`` bytes at a time."""
+def hash_words(data: np.ndarray, is_word: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and start of each word of a byte array, ``CHUNK`` bytes at a time.
+
+    ``is_word`` tells for each byte value whether it belongs to a word.
+    """
     hashes, starts, at = [], [], 0
     while at < len(data):
         end = min(at + CHUNK, len(data))
-        while end < len(data) and _IS_WORD[data[end]]:
+        while end < len(data) and is_word[data[end]]:
             end += 1
-        h, s = _hash_words(data[at:end])
+        h, s = _hash_words(data[at:end], is_word)
         hashes.append(h)
         starts.append(s + at)
         at = end
