@@ -80,8 +80,11 @@ def best_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
     paths = leaves.withColumn("rank", rank).filter(F.col("rank") <= keep)
     paths = paths.select("tree", F.col("message").alias("leaf"), "message", F.lit(0).cast("bigint").alias("back"), F.col("score").alias("path_score"))
     for i, step in reversed([*enumerate(steps)]):
-        moved = paths.join(step.select("tree", "message", "above"), ["tree", "message"])
-        paths = paths.unionByName(moved.select("tree", "leaf", F.col("above").alias("message"), (F.col("back") + (1 << i)).alias("back"), "path_score"))
+        joined = paths.join(step.select("tree", "message", "above"), ["tree", "message"], "left")
+        here = F.struct("message", "back")
+        there = F.struct(F.col("above").alias("message"), (F.col("back") + (1 << i)).alias("back"))
+        both = F.explode(F.when(F.col("above").isNull(), F.array(here)).otherwise(F.array(here, there)))
+        paths = joined.select("tree", "leaf", "path_score", both.alias("at")).select("tree", "leaf", "at.*", "path_score")
     return paths
 
 
