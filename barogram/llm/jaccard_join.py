@@ -80,33 +80,35 @@ def block_keys(grams: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.n
     return keys[order].view(np.int64), owners[order]
 
 
-def _sets(words: int, percent: int):
-    """For each document its set's size, hash and keys; a task keys equal sets once."""
+def _sets(words: int):
+    """For each document its set's size and hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, end in slices(batch.column("text")):
+                grams, first = shingle_sets(batch.column("text")[at:end], words)
+                sizes = np.diff(first)
+                yield pa.record_batch({"id": batch.column("id")[at:end], "n": pa.array(sizes), "set": pa.array(set_ids(grams, first), mask=sizes == 0)})
+
+    return run
+
+
+def _keys(words: int, percent: int):
+    """The keys of each set; a task keys equal sets once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for at, end in slices(batch.column("text")):
-                part = batch.slice(at, end - at)
-                grams, first = shingle_sets(part.column("text"), words)
+                grams, first = shingle_sets(batch.column("text")[at:end], words)
                 ids = set_ids(grams, first)
                 new = np.zeros(len(ids), bool)
                 for i, x in enumerate(ids.tolist()):
-                    if x not in seen:
-                        seen.add(x)
-                        new[i] = True
-                keys, owners = block_keys(grams, first, percent)
-                wanted = new[owners]
-                counts = np.bincount(owners[wanted], minlength=len(ids))
+                    new[i] = x not in seen
+                    seen.add(x)
                 sizes = np.diff(first)
-                yield pa.record_batch(
-                    {
-                        "id": part.column("id"),
-                        "n": pa.array(sizes),
-                        "set": pa.array(ids, mask=sizes == 0),
-                        "keys": pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()), pa.array(keys[wanted])),
-                    }
-                )
+                keys, owners = block_keys(grams[np.repeat(new, sizes)], np.concatenate(([0], np.cumsum(sizes[new]))), percent)
+                yield pa.record_batch({"key": pa.array(keys), "set": pa.array(ids[new][owners])})
 
     return run
 
@@ -199,6 +201,14 @@ def _links(words: int, percent: int):
     return run
 
 
+def _widest(members: DataFrame) -> DataFrame:
+    """``members`` without the pivots whose sets all meet under the smallest pivot that the pivot itself has."""
+    homes = members.groupBy(F.col("set").alias("pivot")).agg(F.min("pivot").alias("home")).filter("home != pivot")
+    there = members.select(F.col("pivot").alias("home"), "set", F.lit(1).alias("met"))
+    missed = members.join(homes, "pivot").join(there, ["home", "set"], "left").groupBy("pivot").agg(F.count("*").alias("all"), F.count("met").alias("met"))
+    return members.join(missed.filter("met = all").select("pivot"), "pivot", "left_anti")
+
+
 def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``n_shingles`` and ``component_id`` of every row.
 
@@ -210,13 +220,15 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     null. Repeated rows are in one component. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.concat(F.coalesce(F.col(text_col), F.lit("")), F.lit("\n")).alias("text"))
-    sets = texts.mapInArrow(_sets(words, percent), "id bigint, n bigint, set bigint, keys array<bigint>").checkpoint()
-    keyed = sets.filter("id is not null").select(F.explode("keys").alias("key"), "set")
+    sets = texts.mapInArrow(_sets(words), "id bigint, n bigint, set bigint").checkpoint()
     firsts = sets.filter("id is not null and set is not null").groupBy("set").agg(F.min("id").alias("id"), F.first("n").alias("n"))
 
+    # Dealt out by key once, for both uses below. Neither gathers the sets of a key.
+    keyed = texts.filter("id is not null").mapInArrow(_keys(words, percent), "key bigint, set bigint").repartition("key")
     # A key of several sets is a block; its smallest set is the pivot.
     blocks = keyed.groupBy("key").agg(F.min("set").alias("pivot"), F.max("set").alias("top")).filter("pivot != top")
-    members = keyed.join(blocks, "key").select("pivot", "set").distinct().join(firsts, "set").checkpoint()
+    members = keyed.join(blocks, "key").select("pivot", "set").distinct().checkpoint()
+    members = _widest(members).join(firsts, "set").checkpoint()
 
     # Small blocks share a task, a large one is cut into tiles.
     sizes = members.groupBy("pivot").agg(F.ceil(F.sum("n") / TILE).alias("tiles"))
