@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 from collections.abc import Iterator, Sequence
-from hashlib import sha256
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +27,12 @@ RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "b
 
 
 def write_rules(rules: Sequence[tuple[str, str]], folder: str) -> tuple[str, str]:
-    """Write the sorted digests and the rules' texts; the names tell the contents."""
+    """Write the sorted digests and the rules' texts to two files of new names."""
     rows = sorted((xxh64_intdigest(rule), rule.encode(), verdict == "block") for rule, verdict in dict(rules).items())
     starts = np.cumsum([0, *(len(text) for _, text, _ in rows)])
     index = np.array([(d, starts[i], len(text), block) for i, (d, text, block) in enumerate(rows)], np.uint64).reshape(-1, 4).T
     texts = b"".join(text for _, text, _ in rows)
-    name = sha256(index.tobytes() + texts).hexdigest()[:16]
+    name = uuid4().hex
     paths = os.path.join(folder, f"rules-{name}.npy"), os.path.join(folder, f"rules-{name}.txt")
     np.save(paths[0], np.ascontiguousarray(index))
     with open(paths[1], "wb") as file:
