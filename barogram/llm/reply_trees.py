@@ -69,13 +69,15 @@ def best_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
     known = nodes.select("tree", F.col("message").alias("above"))
     up = nodes.withColumnRenamed("parent", "above").join(known.withColumn("known", F.lit(True)), ["tree", "above"], "left")
     up = up.select("tree", "message", F.when(F.col("known"), F.col("above")).alias("above"), "score").checkpoint()
-    count, steps = up.count(), []
-    while (1 << len(steps)) <= 2 * count and up.filter("above is not null").head(1):
-        steps.append(up.filter("above is not null"))
-        far = up.select("tree", F.col("message").alias("above"), F.col("above").alias("next"), F.col("score").alias("more"))
-        up = up.join(far, ["tree", "above"], "left").select("tree", "message", F.col("next").alias("above"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")).checkpoint()
+    # Each round doubles how far up the messages see; those that see the first one are done.
+    count, done, going, steps = up.count(), up.filter("above is null"), up.filter("above is not null"), []
+    while (1 << len(steps)) <= 2 * count and going.head(1):
+        steps.append(going)
+        far = done.unionByName(going).select("tree", F.col("message").alias("above"), F.col("above").alias("next"), F.col("score").alias("more"))
+        moved = going.join(far, ["tree", "above"]).select("tree", "message", F.col("next").alias("above"), (F.col("score") + F.col("more")).alias("score")).checkpoint()
+        done, going = done.unionByName(moved.filter("above is null")), moved.filter("above is not null")
     answered = steps[0].select("tree", F.col("above").alias("message")) if steps else known.filter("false").withColumnRenamed("above", "message")
-    leaves = up.filter("above is null").join(answered, ["tree", "message"], "left_anti")
+    leaves = done.join(answered, ["tree", "message"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.col("score").desc(), "message"))
     paths = leaves.withColumn("rank", rank).filter(F.col("rank") <= keep)
     paths = paths.select("tree", F.col("message").alias("leaf"), "message", F.lit(0).cast("bigint").alias("back"), F.col("score").alias("path_score"))
