@@ -155,7 +155,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, id_col
             for batch in batches:
                 for at, end in slices(batch.column("text")) if prepared else ():
                     rows, items, alike, start = prepared.search(batch.column("text")[at:end], least)
-                    yield pa.record_batch({"id": batch.column("id").take(pa.array(rows + at)), "item_id": pa.array(prepared.ids[items]), "similarity": pa.array(alike), "first_word": pa.array(start)})
+                    yield pa.record_batch({"id": batch.column("id").take(pa.array(rows + at)), "item_id": pa.array(prepared.ids[items]), "similarity": pa.array(alike, pa.float64()), "first_word": pa.array(start, pa.int64())})
 
         leaks = chosen.mapInArrow(run, f"id {kind}, item_id bigint, similarity double, first_word bigint")
         found = leaks if found is None else found.unionByName(leaks)
