@@ -194,9 +194,15 @@ def _links(words: int, percent: int):
             parts.append(grams[np.repeat(right, np.diff(first))])
             starts.append(np.diff(first)[right])
             kept.append(np.flatnonzero(right) + at)
-        kept = np.concatenate(kept)
-        x, y = linked(np.concatenate(parts), np.cumsum(np.concatenate(starts)), table["pivot"].to_numpy()[kept], percent)
-        return pa.table({"a": wanted[kept][x], "b": wanted[kept][y]})
+        kept, grams, sizes = np.concatenate(kept), np.concatenate(parts), np.concatenate(starts)
+        # A row for each pivot under which a set meets others.
+        pivots = table["pivots"].combine_chunks().take(pa.array(kept))
+        row = np.repeat(np.arange(len(kept)), np.diff(pivots.offsets.to_numpy()))
+        first = np.cumsum(sizes)
+        n = sizes[1:][row]
+        grams = grams[np.arange(int(n.sum())) + np.repeat(first[:-1][row] - np.cumsum(n) + n, n)]
+        x, y = linked(grams, np.concatenate(([0], np.cumsum(n))), pivots.flatten().to_numpy(), percent)
+        return pa.table({"a": wanted[kept][row[x]], "b": wanted[kept][row[y]]})
 
     return run
 
@@ -230,19 +236,27 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     members = keyed.join(blocks, "key").select("pivot", "set").distinct().checkpoint()
     members = _widest(members).join(firsts, "set").checkpoint()
 
-    # Small blocks share a task, a large one is cut into tiles.
-    sizes = members.groupBy("pivot").agg(F.ceil(F.sum("n") / TILE).alias("tiles"))
+    # A large block is cut into tiles. Small ones share a task with those they share
+    # sets with, if all of these fit, so that a text is sent once for them all.
+    homes = members.groupBy(F.col("set").alias("pivot")).agg(F.min("pivot").alias("home"))
+    sizes = members.groupBy("pivot").agg(F.sum("n").alias("size")).join(homes, "pivot")
+    together = sizes.groupBy("home").agg(F.sum("size").alias("together"))
+    sizes = sizes.join(together, "home").select(
+        "pivot", F.ceil(F.col("size") / TILE).alias("tiles"), F.when(F.col("together") <= TILE, F.col("home")).otherwise(F.col("pivot")).alias("near")
+    )
     total = members.agg(F.sum("n")).first()[0] or 0
     own = F.pmod(F.xxhash64("set"), F.col("tiles"))
-    other = F.explode(F.when(F.col("tiles") == 1, F.array(F.lit(0).cast("bigint"))).otherwise(F.array_remove(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1), F.col("own"))))
+    others = F.array_remove(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1), F.col("own"))
+    shared = F.pmod(F.xxhash64("near"), F.lit(total // TILE + 1))
     placed = (
         members.join(sizes, "pivot")
         .withColumn("own", own)
-        .withColumn("other", other)
-        .withColumn("bin", F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("pivot"), F.lit(total // TILE + 1))).otherwise(F.xxhash64("pivot", F.least("own", "other"), F.greatest("own", "other"))))
-        .select("id", "set", "pivot", "bin")
+        .withColumn("other", F.explode(F.when(F.col("tiles") == 1, F.array(F.lit(0).cast("bigint"))).otherwise(others)))
+        .withColumn("bin", F.when(F.col("tiles") == 1, shared).otherwise(F.xxhash64("pivot", F.least("own", "other"), F.greatest("own", "other"))))
+        .groupBy("bin", "set", "id")
+        .agg(F.collect_set("pivot").alias("pivots"))
     )
-    links = placed.join(texts, "id").select("bin", "pivot", "set", "text").groupBy("bin").applyInArrow(_links(words, percent), "a bigint, b bigint")
+    links = placed.join(texts, "id").select("bin", "pivots", "set", "text").groupBy("bin").applyInArrow(_links(words, percent), "a bigint, b bigint")
 
     roots = components(links)
     joined = firsts.select("set", "id").join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
