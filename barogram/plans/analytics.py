@@ -80,10 +80,10 @@ def approx_max_temp_quantiles(spark: SparkSession, tables_dir: str, accuracy: in
     )
 
 
-def approx_distinct_locations(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct reporting locations per year (HyperLogLog++)."""
+def approx_distinct_locations(spark: SparkSession, tables_dir: str, log_size: int = 14) -> DataFrame:
+    """Estimated distinct reporting locations per year: exact for a few, within about 1 % for many."""
     yearly = with_year(_complete(spark, tables_dir))
-    return yearly.groupBy("year").agg(F.approx_count_distinct("location", rsd).alias("locations"))
+    return yearly.groupBy("year").agg(F.hll_sketch_estimate(F.hll_sketch_agg("location", log_size)).alias("locations"))
 
 
 def station_activity_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from barogram.functions.dialects import MALFORMED, MISSING, OK, lenient_parse, strict_parse
 from barogram.functions.text import jtrim
 from barogram.operators.normalize import normalized_name
-from barogram.session import Tables, spread
+from barogram.session import Tables
 from barogram.sources.topic import line_of
 
 
 def dialect_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export lines the strict and the lenient parser treat differently."""
-    files = spread(Tables(spark, tables_dir).files())
+    files = Tables(spark, tables_dir).files()
     strict = strict_parse(files, F.col("line"), keep=["path", "line_no", "line"])
     both = lenient_parse(
         strict.select(
@@ -38,7 +38,7 @@ def dialect_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export file: lines, blank lines, strict status counts, first line is data."""
-    files = spread(Tables(spark, tables_dir).files())
+    files = Tables(spark, tables_dir).files()
     parsed = strict_parse(files, F.col("line"), keep=["path", "line_no", "line"])
 
     def count_if(cond):
@@ -78,7 +78,7 @@ def location_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     and only those distinct spellings go through the Python normaliser.
     """
     t = Tables(spark, tables_dir)
-    topic = strict_parse(spread(t.topic().select("value")), line_of(F.col("value"))).filter(F.col("status") == OK).select(
+    topic = strict_parse(t.topic().select("value"), line_of(F.col("value"))).filter(F.col("status") == OK).select(
         F.col("location").alias("raw")
     )
     files = t.files().select(F.split("line", ",").alias("p")).filter(F.size("p") >= 5).select(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from barogram.operators.cleaning import MalformedRecordError
 from barogram.operators.offsets import resume_positions
 from barogram.operators.cells import newest_cells
-from barogram.session import Tables, bounded_broadcast, new_run_dir
+from barogram.session import Tables, new_run_dir
 from barogram.sources.topic import topic_stream_at
 from barogram.streaming.ingest import IngestSpec, read_ingested, seed_table, start_ingest
 from barogram.streaming.runner import AVAILABLE_NOW, run_to_end, stop_after
@@ -28,7 +28,6 @@ DAILY = "wx.obs.daily"
 FILES_PER_BATCH = 1000
 # Start positions are one row per topic partition; above this many rows the
 # join falls back to a regular shuffle join.
-MAX_BROADCAST_ROWS = 100_000
 
 
 def _records(spark: SparkSession, tables_dir: str, topic: str = DAILY, max_files: int = FILES_PER_BATCH) -> DataFrame:
@@ -119,7 +118,10 @@ def ingest_resume_from_offsets(
     seed_table(existing, spec)
     log = t.topic().filter(F.col("topic") == topic)
     starts = resume_positions(t.offsets(), log, group).select("topic", "partition", "start_offset")
-    records = _records(spark, tables_dir, topic).join(bounded_broadcast(starts, MAX_BROADCAST_ROWS), ["topic", "partition"])
-    records = records.filter(F.col("offset") >= F.col("start_offset")).drop("start_offset")
+    # Found once, not in every micro-batch. A partition created later has no row and starts at its first record.
+    starts.write.parquet(posixpath.join(run, "starts"))
+    starts = spark.read.parquet(posixpath.join(run, "starts"))
+    records = _records(spark, tables_dir, topic).join(starts, ["topic", "partition"], "left")
+    records = records.filter(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))).drop("start_offset")
     _run(records, spec, posixpath.join(run, "checkpoint"), reset=False)
     return _result(spark, spec)

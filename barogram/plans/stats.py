@@ -26,7 +26,7 @@ from barogram.operators.cleaning import drop_incomplete, with_year
 from barogram.operators.documents import document, parse_documents, to_documents
 from barogram.functions.codec import bytes_to_double
 from barogram.schemas import GROUP_TOTALS, KEYED_STAT, YEAR_STAT_FIELDS
-from barogram.session import Tables, new_run_dir, spread
+from barogram.session import Tables, new_run_dir
 from barogram.sinks.documents import append_documents, read_index, read_upserted, upsert_documents
 from barogram.sinks.keyed import read_table, reset_table, write_keyed
 from barogram.sources.delimited import external_table, lenient_rows
@@ -37,7 +37,7 @@ STAT_COLUMNS = ("avg_min_temp", "avg_max_temp", "avg_rainfall")
 
 def export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The export files as the five-column lenient table, one row per line."""
-    return lenient_rows(spread(Tables(spark, tables_dir).files().select("line")))
+    return lenient_rows(Tables(spark, tables_dir).files().select("line"))
 
 
 def yearly_means_of(rows: DataFrame) -> DataFrame:

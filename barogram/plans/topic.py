@@ -19,7 +19,7 @@ from barogram.operators.aggregates import group_means, latest_by_key
 from barogram.operators.cells import OBSERVATION_QUALIFIERS, to_cells
 from barogram.operators.cleaning import drop_missing, parse_records, quarantine
 from barogram.operators.topics import late_records, offset_gaps, partition_skew, repeated_values, topic_counts
-from barogram.session import Tables, new_run_dir, spread
+from barogram.session import Tables, new_run_dir
 from barogram.sources.topic import decode_values, distinct_records, topic_replay
 
 DAILY = "wx.obs.daily"
@@ -33,7 +33,7 @@ def _topic(spark: SparkSession, tables_dir: str, topic: str | None = None) -> Da
 def _parsed(spark: SparkSession, tables_dir: str, topic: str | None, keep=("topic", "partition", "offset"), with_reason: bool = False) -> DataFrame:
     """Topic records parsed strictly; only the columns the parse needs are read."""
     records = _topic(spark, tables_dir, topic).select(*dict.fromkeys([*keep, "value"]))
-    return parse_records(spread(records), keep=keep, with_reason=with_reason)
+    return parse_records(records, keep=keep, with_reason=with_reason)
 
 
 def _ok_records(spark: SparkSession, tables_dir: str, topic: str | None, distinct: bool = True) -> DataFrame:

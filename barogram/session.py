@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barogram.schemas import COMMITTED_OFFSET, FILE_LINE, TOPIC_RECORD
 
@@ -37,36 +36,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return posixpath.join(shared_dir(spark), "barogram", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check is one small job on what is normally an aggregate; a larger
-    side is left to the planner, which then shuffles both sides.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that comes in fewer splits than the cluster has cores.
-
-    A Parquet file with one row group is read by one task, and every narrow
-    step after it (the line parsing above all) would run in that task. Such
-    a small input is redistributed and checkpointed to the shared folder:
-    the checkpoint also keeps Spark from pushing the parse filters back into
-    the single scan task. Select the needed columns first. Inputs that
-    already have enough splits, as large ones do, are returned untouched.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except PySparkException:
-        # Sessions without RDD access (Spark Connect) leave splitting to the server.
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores).checkpoint(eager=True)
-
-
 @dataclass(frozen=True)
 class Tables:
     """The raw input tables of one deployment, stored as Parquet under ``root``."""

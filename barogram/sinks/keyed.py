@@ -6,15 +6,13 @@ micro-batch writes only its own rows, already reduced to the latest per key,
 into the partition ``batch_id=<id>`` (the store has no in-place merge). Rewriting a partition is idempotent, so
 a retried micro-batch is harmless, and a write costs only the batch. Readers
 (:func:`read_keyed`) take the latest row per key across batches; the order
-columns are stored for that. :func:`compact` folds the batches written so
-far into a snapshot beside the table, which readers start from.
+columns are stored for that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,7 +42,7 @@ def batched_schema(schema: T.StructType) -> T.StructType:
 
 def reset_batched(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Replace the table at ``path`` with an empty batched table."""
-    spark.createDataFrame([], batched_schema(schema)).write.mode("overwrite").partitionBy(BATCH).parquet(path)
+    spark.createDataFrame([], batched_schema(schema)).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BATCH).parquet(path)
 
 
 def upsert_batch(
@@ -65,26 +63,6 @@ def upsert_batch(
     )
 
 
-SNAPSHOT = "upto"
-
-
-def _snapshots(path: str) -> str:
-    return path.rstrip("/") + "._snapshots"
-
-
-def _latest_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> tuple[int | None, DataFrame | None]:
-    """The newest folded snapshot of a keyed table, if one was written."""
-    snap_schema = T.StructType(list(batched_schema(schema).fields) + [T.StructField(SNAPSHOT, T.LongType())])
-    try:
-        snaps = spark.read.schema(snap_schema).parquet(_snapshots(path))
-        upto = snaps.agg(F.max(SNAPSHOT)).first()[0]
-    except AnalysisException:
-        return None, None
-    if upto is None:
-        return None, None
-    return int(upto), snaps.filter(F.col(SNAPSHOT) == upto).drop(SNAPSHOT)
-
-
 def read_keyed(
     spark: SparkSession,
     path: str,
@@ -96,38 +74,8 @@ def read_keyed(
 
     The order columns decide across batches too, so the result does not
     depend on how the input was split into micro-batches; the batch id only
-    breaks exact ties. When :func:`compact` has folded the early batches
-    into a snapshot, only the snapshot and the batches after it are read.
+    breaks exact ties.
     """
     rows = spark.read.schema(batched_schema(schema)).parquet(path)
-    upto, snapshot = _latest_snapshot(spark, path, schema)
-    if snapshot is not None:
-        rows = snapshot.unionByName(rows.filter(F.col(BATCH) > upto))
     latest = latest_by_key(rows, keys, [*order_by, BATCH])
     return latest.drop(BATCH)
-
-
-def compact(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], order_by: Sequence[str]) -> int | None:
-    """Fold every batch written so far into a snapshot that readers start from.
-
-    The snapshot goes to a new folder beside the table (``upto=<batch>``);
-    the stream keeps writing batches, and readers take the newest snapshot
-    plus the batches after it. Returns the last folded batch id.
-    """
-    rows = spark.read.schema(batched_schema(schema)).parquet(path)
-    upto = rows.agg(F.max(BATCH)).first()[0]
-    if upto is None:
-        return None
-    base = rows.filter(F.col(BATCH) <= upto)
-    prior_upto, prior = _latest_snapshot(spark, path, schema)
-    if prior is not None:
-        base = prior.unionByName(base.filter(F.col(BATCH) > prior_upto))
-    current = latest_by_key(base, keys, [*order_by, BATCH])
-    (
-        current.withColumn(SNAPSHOT, F.lit(upto).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(SNAPSHOT)
-        .parquet(_snapshots(path))
-    )
-    return int(upto)

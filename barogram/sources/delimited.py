@@ -40,7 +40,9 @@ def external_table(spark: SparkSession, rows: DataFrame, name: str = "weather")
     dropped on exit; the data the rows come from is never touched.
     """
     spark.catalog.dropTempView(name)
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    if spark.catalog.tableExists(name):
+        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} `{name}`")
     rows.createOrReplaceTempView(name)
     try:
         yield name

@@ -1,10 +1,9 @@
 """Continuous jobs over the observation topic.
 
-Records captured twice carry the same (topic, partition, offset) and the same
-record time. They are dropped with ``dropDuplicatesWithinWatermark`` on the
-position, under a watermark on the record time: the state holds only the
-positions of the last ``horizon`` of record time, and no record is dropped as
-late as long as records arrive less than ``horizon`` out of time order.
+Records captured twice carry the same (topic, partition, offset). The positions
+seen so far are kept as state without a time limit, so a record is neither lost
+nor repeated however far record times lie apart. Long-running jobs should keep
+that state in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -20,17 +19,15 @@ from barogram.functions.dates import calendar_date
 from barogram.functions.dialects import MALFORMED, OK
 from barogram.functions.text import jtrim, utf8
 from barogram.operators.cleaning import parse_records
-from barogram.session import spread
 from barogram.sinks.keyed import BATCH, upsert_batch
 from barogram.streaming.runner import start
 
 POSITION = ["topic", "partition", "offset"]
-HORIZON = "7 days"
 
 
-def once_per_position(records: DataFrame, horizon: str = HORIZON) -> DataFrame:
-    """Drop repeated captures of a record, keeping state for ``horizon`` of record time."""
-    return records.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(POSITION)
+def once_per_position(records: DataFrame) -> DataFrame:
+    """Drop repeated captures of a record, however late they come."""
+    return records.dropDuplicates(POSITION)
 
 
 def _ok(records: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset")) -> DataFrame:
@@ -47,14 +44,14 @@ def _write_versioned(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def yearly_stats_stream(records: DataFrame, result: str, checkpoint: str, trigger: dict | None = None, horizon: str = HORIZON) -> StreamingQuery:
+def yearly_stats_stream(records: DataFrame, result: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Yearly means per location, kept up to date as records arrive.
 
     The running sums and counts live in Spark's state store (checkpointed,
     so they survive restarts); after each micro-batch the complete result is
     written as a new version of ``result``.
     """
-    ok = _ok(once_per_position(records, horizon))
+    ok = _ok(once_per_position(records))
     means = ok.groupBy(F.substring("date", 1, 4).alias("year"), "location").agg(
         F.avg("min_temp").alias("avg_min_temp"),
         F.avg("max_temp").alias("avg_max_temp"),
@@ -72,13 +69,13 @@ def read_latest_version(df: DataFrame) -> DataFrame:
     return df.filter(F.col(BATCH) == newest).drop(BATCH)
 
 
-def arrival_counts_stream(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, horizon: str = HORIZON) -> StreamingQuery:
+def arrival_counts_stream(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Records per topic and hour of record time, parsable or not.
 
     Window counts are emitted in update mode and upserted by (topic,
     window_start); the watermark bounds the state to open windows.
     """
-    parsed = parse_records(once_per_position(records, horizon), keep=("topic", "timestamp"))
+    parsed = parse_records(once_per_position(records), keep=("topic", "timestamp"))
     counts = parsed.groupBy("topic", F.window("timestamp", "1 hour")).agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.when(F.col("status") == OK, 1).otherwise(0)).cast("bigint").alias("ok"),
@@ -92,26 +89,21 @@ def arrival_counts_stream(records: DataFrame, table: str, checkpoint: str, trigg
     return start(writer, checkpoint, trigger)
 
 
-def distinct_lines_stream(records: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None, horizon: str = HORIZON) -> StreamingQuery:
-    """Pass each distinct line on once, across restarts (state for ``horizon``)."""
+def distinct_lines_stream(records: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Pass each distinct line on once, across restarts."""
     lines = (
         records.filter(F.col("value").isNotNull())
-        .withWatermark("timestamp", horizon)
-        .dropDuplicatesWithinWatermark(["value"])
+        .dropDuplicates(["value"])
         .select(utf8(F.col("value")).alias("line"))
     )
     return start(lines.writeStream.format("parquet").option("path", sink), checkpoint, trigger)
 
 
 def latest_per_location_stream(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Station status: per location the record with the greatest date, then offset, partition.
-
-    The parse runs inside each micro-batch, after a small batch is spread
-    over the cores.
-    """
+    """Station status: per location the record with the greatest date, then offset, partition."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = spread(batch.select("topic", "partition", "offset", "value"))
+        rows = batch.select("topic", "partition", "offset", "value")
         ok = _ok(rows).filter(calendar_date(F.col("date")).isNotNull())
         upsert_batch(ok, batch_id, table, ["location"], ["date", "offset", "partition"])
 
@@ -123,10 +115,11 @@ def daily_counts_stream(records: DataFrame, table: str, checkpoint: str, trigger
 
     A record whose date is more than ``lateness`` behind the newest date seen
     is dropped as too late; counts are upserted per date after each batch.
-    Records captured twice count once.
+    Records captured twice count once. A date more than a day after the record's
+    own time is wrong; it isn't counted, so that it can't move the watermark.
     """
     ok = _ok(records, keep=("topic", "partition", "offset", "timestamp"))
-    dated = ok.withColumn("obs_time", calendar_date(F.col("date")).cast("timestamp")).filter(F.col("obs_time").isNotNull())
+    dated = ok.withColumn("obs_time", calendar_date(F.col("date")).cast("timestamp")).filter(F.col("obs_time") <= F.col("timestamp") + F.expr("INTERVAL 1 DAY"))
     # One watermark per query: copies share their date, so they are dropped
     # under the same event-time watermark that bounds the counts.
     once = dated.withWatermark("obs_time", lateness).dropDuplicatesWithinWatermark(POSITION)
@@ -140,25 +133,25 @@ def daily_counts_stream(records: DataFrame, table: str, checkpoint: str, trigger
     return start(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
 
 
-def archive_stream(records: DataFrame, archive: str, checkpoint: str, trigger: dict | None = None, horizon: str = HORIZON) -> StreamingQuery:
+def archive_stream(records: DataFrame, archive: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Land raw records once each, partitioned by topic and arrival day.
 
     The file sink commits each micro-batch once through its own log, so a
     restart from the checkpoint neither skips nor repeats records.
     """
-    rows = once_per_position(records, horizon).withColumn("day", F.to_date("timestamp"))
+    rows = once_per_position(records).withColumn("day", F.to_date("timestamp"))
     writer = rows.writeStream.format("parquet").option("path", archive).partitionBy("topic", "day")
     return start(writer, checkpoint, trigger)
 
 
-def batch_input_stream(records: DataFrame, folder: str, manifest: str, checkpoint: str, trigger: dict | None = None, horizon: str = HORIZON) -> StreamingQuery:
+def batch_input_stream(records: DataFrame, folder: str, manifest: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Write ok records as delimited text lines where the batch jobs read them.
 
     Each line is the record's five stripped fields joined by commas, numbers
     spelled as received. Every micro-batch rewrites only its own folder, so a
     retried batch is written once; a manifest keeps each line's position.
     """
-    parsed = parse_records(once_per_position(records, horizon), keep=("partition", "offset", "value"))
+    parsed = parse_records(once_per_position(records), keep=("partition", "offset", "value"))
     ok = parsed.filter(F.col("status") == OK)
     fields = F.slice(F.split(F.rtrim(jtrim(utf8(F.col("value"))), F.lit(",")), ","), 1, 5)
     lines = ok.select("partition", "offset", F.array_join(F.transform(fields, jtrim), ",").alias("line"))

@@ -1,35 +1,10 @@
-"""Spreading small inputs and the shared work folder."""
+"""The shared work folder."""
 
 from __future__ import annotations
 
-import contextlib
-import io
-
-from barogram.session import bounded_broadcast, new_run_dir, shared_dir, spread
-
-
-def test_spread_leaves_large_inputs_alone(spark):
-    wide = spark.range(0, 1000, numPartitions=16)
-    assert spread(wide) is wide
-
-
-def test_spread_redistributes_single_split_inputs(spark):
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread_out = spread(narrow)
-    assert spread_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
+from barogram.session import new_run_dir, shared_dir
 
 
 def test_run_folders_are_new_and_under_the_shared_folder(spark):
     a, b = new_run_dir(spark, "job"), new_run_dir(spark, "job")
     assert a != b and a.startswith(shared_dir(spark))
-
-
-def test_broadcast_only_below_the_bound(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        spark.range(5).join(bounded_broadcast(small, 100), "id").explain()
-    assert "BroadcastHashJoin" in out.getvalue()
-    assert bounded_broadcast(big, 100) is big
