@@ -19,6 +19,8 @@ from barogram.session import Tables
 
 #: Bits of the hash, and bits that each histogram resolves.
 HASH_BITS, STEP_BITS = 60, 12
+#: Plans of up to this many sources are sent to every executor, so that no document is moved to meet its source.
+SENT_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -52,6 +54,11 @@ def source_targets(sized: DataFrame, share: float, weights: Sequence[int], most:
     )
 
 
+def _sendable(plan: DataFrame) -> DataFrame:
+    """``plan``, a stored table, marked for a broadcast if its count allows it."""
+    return F.broadcast(plan) if plan.count() <= SENT_SOURCES else plan
+
+
 def mix_plan(docs: DataFrame, share: float = 1.5, weights: Sequence[int] = (5, 2, 1), most: float = 2.0, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
     """The plan of a mix (a row per source) and the sizes of the documents (id, source, size).
 
@@ -66,7 +73,7 @@ def mix_plan(docs: DataFrame, share: float = 1.5, weights: Sequence[int] = (5, 2
     while True:
         inside = F.expr(f"shiftright(hash, {shift}) = prefix") if shift < HASH_BITS else F.lit(True)
         shift -= STEP_BITS
-        held = rows.alias("r").join(plan.select("source", "prefix").alias("p"), F.expr("r.source <=> p.source") & inside)
+        held = rows.alias("r").join(_sendable(plan.select("source", "prefix")).alias("p"), F.expr("r.source <=> p.source") & inside)
         buckets = held.groupBy("r.source", F.expr(f"shiftright(hash, {shift})").alias("bucket")).agg(F.sum("size").alias("words"), F.count("*").alias("documents"))
         order = Window.partitionBy("source").orderBy("bucket")
         upto = buckets.withColumn("upto", F.sum("words").over(order))
@@ -92,7 +99,7 @@ def mix_plan(docs: DataFrame, share: float = 1.5, weights: Sequence[int] = (5, 2
 def copies(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
     """``docs`` as a column ``doc`` of structs, with its source's plan and how many ``copies`` the mix takes."""
     rows = docs.select(F.struct("*").alias("doc"))
-    joined = rows.join(plan, F.col(f"doc.`{source_col}`").eqNullSafe(F.col("source")), "left")
+    joined = rows.join(_sendable(plan), F.col(f"doc.`{source_col}`").eqNullSafe(F.col("source")), "left")
     once_more = F.expr("shiftright(place, shift) < limit").cast("int")
     return joined.withColumn("place", _place(F.col(f"doc.`{id_col}`"))).withColumn("copies", F.coalesce(F.col("whole") + once_more, F.lit(0)).cast("int")).drop("place")
 
