@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,12 +182,20 @@ def linked(grams: np.ndarray, first: np.ndarray, groups: np.ndarray, percent: in
     return np.flatnonzero(root != np.arange(n)), root[root != np.arange(n)]
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed one by one, as they are moved twice before they are compared."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        yield pa.record_batch({"id": batch.column("id"), "text": pa.array((pack(t.as_py().encode()) for t in batch.column("text")), pa.binary())})
+
+
 def _links(words: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         # An id that stands for several texts brings them all: keep the right one.
         kept, parts, starts = [], [], [np.zeros(1, np.int64)]
-        texts = table["text"].combine_chunks()
+        unpack = zstandard.ZstdDecompressor().decompress
+        texts = pa.array((unpack(t.as_py()) for t in table["text"]), pa.large_binary()).cast(pa.large_string())
         wanted = table["set"].to_numpy()
         for at, end in slices(texts):
             grams, first = shingle_sets(texts[at:end], words)
@@ -256,7 +265,8 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
         .groupBy("bin", "set", "id")
         .agg(F.collect_set("pivot").alias("pivots"))
     )
-    links = placed.join(texts, "id").select("bin", "pivots", "set", "text").groupBy("bin").applyInArrow(_links(words, percent), "a bigint, b bigint")
+    packed = texts.filter("id is not null").mapInArrow(_packed, "id bigint, text binary")
+    links = placed.join(packed, "id").select("bin", "pivots", "set", "text").groupBy("bin").applyInArrow(_links(words, percent), "a bigint, b bigint")
 
     roots = components(links)
     joined = firsts.select("set", "id").join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
