@@ -22,6 +22,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "yearly_stats_incremental": stats.yearly_stats_incremental,
     "documents_upsert": stats.documents_upsert,
     "monthly_stats": analytics.monthly_stats,
+    "monthly_anomalies": analytics.monthly_anomalies,
     "yearly_extremes": analytics.yearly_extremes,
     "yearly_stats_rollup": analytics.yearly_stats_rollup,
     "station_rankings": analytics.station_rankings,

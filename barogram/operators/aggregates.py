@@ -74,7 +74,8 @@ def means_rollup(df: DataFrame, keys: Sequence[str] = YEAR_LOCATION, measures: S
     """Means at every prefix of ``keys`` (per year and location, per year, all).
 
     ``level`` names the grouping so that a null key value stays apart from a
-    subtotal row.
+    subtotal row. Rows are added up per group first, so only the groups'
+    totals are repeated for each level.
     """
     gid = F.grouping_id(*keys)
     names = ["_".join(keys[:i]) if i else "all" for i in range(len(keys), -1, -1)]
@@ -82,10 +83,10 @@ def means_rollup(df: DataFrame, keys: Sequence[str] = YEAR_LOCATION, measures: S
     for i, name in enumerate(names):
         mask = (1 << i) - 1
         level = F.when(gid == mask, F.lit(name)) if level is None else level.when(gid == mask, F.lit(name))
-    return df.rollup(*keys).agg(
+    return group_totals(df, keys, measures).rollup(*keys).agg(
         level.alias("level"),
-        *[F.avg(m).alias(a) for m, a in zip(measures, _avg_names(measures))],
-        F.count(F.lit(1)).alias("n"),
+        *[(F.sum(f"sum_{m}") / F.sum("n")).alias(a) for m, a in zip(measures, _avg_names(measures))],
+        F.sum("n").alias("n"),
     ).select("level", *keys, *_avg_names(measures), "n")
 
 

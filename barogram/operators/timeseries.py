@@ -7,6 +7,8 @@ location, not by how many records the location sent.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,3 +123,17 @@ def station_activity(complete: DataFrame) -> DataFrame:
         "days",
         (F.col("days") / span).alias("coverage"),
     )
+
+
+def calendar_anomalies(monthly: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Each month's means (location, month, avg_...) minus the location's normal for the calendar month.
+
+    The normal is the mean over all ``years`` that have the month, each
+    weighing the same.
+    """
+    alike = Window.partitionBy("location", F.substring("month", 6, 2))
+    return monthly.select(
+        "location", "month",
+        *[(F.col(f"avg_{m}") - F.avg(f"avg_{m}").over(alike)).alias(f"anomaly_{m}") for m in measures],
+        F.count("*").over(alike).alias("years"),
+    )

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barogram.functions.dates import is_calendar_date
+from barogram.functions.dialects import MEASURES
 from barogram.operators.aggregates import group_extremes, group_means, means_rollup
 from barogram.operators.cleaning import drop_incomplete, with_month, with_year
 from barogram.operators.timeseries import (
+    calendar_anomalies,
     date_gaps,
     interpolate_missing,
     rolling_means,
@@ -27,6 +30,18 @@ def monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_means(with_month(_complete(spark, tables_dir)), keys=("month", "location"), with_count=True)
 
 
+def monthly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each month's means at a location depart from what that calendar month is like there.
+
+    Lines without a location, with an impossible date or with a measure that
+    is not finite are left out.
+    """
+    usable = _complete(spark, tables_dir).filter(is_calendar_date(F.col("date")) & F.col("location").isNotNull())
+    for measure in MEASURES:
+        usable = usable.filter(F.abs(measure) < float("inf"))
+    return calendar_anomalies(group_means(with_month(usable), keys=("location", "month")))
+
+
 def yearly_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest minimum, highest maximum and wettest day per (year, location)."""
     return group_extremes(with_year(_complete(spark, tables_dir)))

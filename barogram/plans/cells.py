@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barogram.operators.cells import cells_to_rows, newest_cells
+from barogram.operators.cells import cell_history, cells_to_rows, newest_cells
 from barogram.session import Tables
 
 DEFAULT_AS_OF = "2025-09-01 00:00:00"
@@ -24,3 +24,8 @@ def keyed_table_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyed_table_as_of(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The table as it stood at ``as_of``, from cell versions."""
     return newest_cells(Tables(spark, tables_dir).cells(), as_of=F.to_timestamp(F.lit(as_of)))
+
+
+def keyed_table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All writes to the table's cells in time order, to audit what was overwritten."""
+    return cell_history(Tables(spark, tables_dir).cells())

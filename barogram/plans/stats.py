@@ -171,11 +171,16 @@ def _totals_of(lines: DataFrame) -> DataFrame:
     return group_totals(with_year(drop_incomplete(lenient_rows(lines))))
 
 
-def refresh_totals(spark: SparkSession, stored: DataFrame, new_lines: DataFrame, out: str) -> DataFrame:
-    """Merge the totals of newly arrived lines into stored totals, written to ``out``."""
-    merged = merge_totals(stored, _totals_of(new_lines))
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.schema(GROUP_TOTALS).parquet(out)
+def _stored_totals(totals: DataFrame, out: str) -> DataFrame:
+    totals.write.mode("overwrite").parquet(out)
+    return totals.sparkSession.read.schema(GROUP_TOTALS).parquet(out)
+
+
+def changed_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored and new totals added up, for the groups that ``new`` has."""
+    touched = new.select(F.col("year").alias("t_year"), F.col("location").alias("t_location"))
+    same_group = F.col("year").eqNullSafe(F.col("t_year")) & F.col("location").eqNullSafe(F.col("t_location"))
+    return merge_totals(stored.join(touched, same_group, "left_semi"), new)
 
 
 def yearly_stats_incremental(
@@ -193,18 +198,13 @@ def yearly_stats_incremental(
     old_lines = files.filter(F.col("path") <= boundary)
     new_lines = files.filter(F.col("path") > boundary)
     # The earlier run: totals of the old files and the table built from them.
-    v1 = posixpath.join(work, "totals", "v1")
-    _totals_of(old_lines).write.mode("overwrite").parquet(v1)
+    stored = _stored_totals(_totals_of(old_lines), posixpath.join(work, "totals", "v1"))
     table = posixpath.join(work, "stats")
-    first = with_row_key(means_from_totals(spark.read.schema(GROUP_TOTALS).parquet(v1)), fail_on_null=False)
+    first = with_row_key(means_from_totals(stored), fail_on_null=False)
     first.withColumn("version", F.lit(1)).write.mode("overwrite").partitionBy("version").parquet(table)
-    # This run: merge new totals, then write the changed groups as version 2.
-    stored = spark.read.schema(GROUP_TOTALS).parquet(v1)
-    new_totals = _totals_of(new_lines)
-    merged = refresh_totals(spark, stored, new_lines, posixpath.join(work, "totals", "v2"))
-    touched = new_totals.select(F.col("year").alias("t_year"), F.col("location").alias("t_location"))
-    same_group = F.col("year").eqNullSafe(F.col("t_year")) & F.col("location").eqNullSafe(F.col("t_location"))
-    changed = merged.join(touched, same_group, "left_semi")
+    # This run: the totals and means of the changed groups are written as version 2.
+    new = _stored_totals(_totals_of(new_lines), posixpath.join(work, "totals", "new"))
+    changed = _stored_totals(changed_totals(stored, new), posixpath.join(work, "totals", "v2"))
     update = with_row_key(means_from_totals(changed), fail_on_null=False)
     update.withColumn("version", F.lit(2)).write.mode("append").partitionBy("version").parquet(table)
     versioned = T.StructType(list(KEYED_STAT.fields) + [T.StructField("version", T.IntegerType())])

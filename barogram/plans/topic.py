@@ -112,8 +112,9 @@ def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
     """Daily-topic records more than ``days`` older than the newest date before them."""
-    ok = _ok_records(spark, tables_dir, DAILY).filter(is_calendar_date(F.col("date")))
-    return late_records(ok, days=days)
+    ok = _ok_records(spark, tables_dir, DAILY, distinct=False).filter(is_calendar_date(F.col("date")))
+    # Copies don't change the newest date seen, so only the late ones are dropped.
+    return late_records(ok, days=days).distinct()
 
 
 def date_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,7 +162,7 @@ def heavy_hitter_locations(spark: SparkSession, tables_dir: str, support: float
     """
     ok = _ok_records(spark, tables_dir, None)
     counts = ok.groupBy("location").agg(F.count(F.lit(1)).alias("est_records"))
-    total = ok.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("est_records")).scalar()
     return counts.filter(F.col("est_records") >= F.lit(support) * total)
 
 
