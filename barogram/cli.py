@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barogram.plans import analytics, cells, files, ingest, models, offsets, publish, search, stats, streams, topic
+from barogram.plans import analytics, cells, files, ingest, merged, models, offsets, publish, search, stats, streams, topic
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "yearly_means": stats.yearly_means,
@@ -40,6 +40,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "streaming_yearly_stats": streams.streaming_yearly_stats,
     "archive_topic_records": streams.archive_topic_records,
     "stream_to_batch_input": streams.stream_to_batch_input,
+    "topic_to_search_index": streams.topic_to_search_index,
+    "ingest_to_column_store": streams.ingest_to_column_store,
+    "merged_observations": merged.merged_observations,
+    "reconcile_keyed_table": cells.reconcile_keyed_table,
+    "stream_offset_lag_by_batch": offsets.stream_offset_lag_by_batch,
     "publish_csv_lines": publish.publish_csv_lines,
     "topic_replay": topic.replay_topic,
     "topic_counts": topic.count_topic_messages,
@@ -67,6 +72,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "station_climate_clusters": models.station_climate_clusters,
 }
 
+#: Jobs that can read a folder of text files in place of the export-file table.
+TEXT_JOBS = ("yearly_stats_to_table", "yearly_stats_to_documents")
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="barogram", description="Run one weather-observation job.")
@@ -74,9 +82,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables", help="folder holding the raw tables as Parquet")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when no output is given")
+    parser.add_argument("--text", metavar="FOLDER", help=f"read export lines from the text files here ({', '.join(TEXT_JOBS)})")
     args = parser.parse_args(argv)
+    if args.text and args.job not in TEXT_JOBS:
+        parser.error(f"{args.job} doesn't read text files")
     spark = SparkSession.builder.appName(f"barogram-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.tables)
+    result = JOBS[args.job](spark, args.tables, **({"text_folder": args.text} if args.text else {}))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GROUP_PARTITION = ("group_id", "topic", "partition")
@@ -52,6 +52,39 @@ def resume_positions(commits: DataFrame, records: DataFrame, group: str) -> Data
     return joined.select("topic", "partition", start.alias("start_offset"), reason.alias("reason"))
 
 
+def _minute(column: str) -> Column:
+    return F.unix_seconds(F.date_trunc("minute", F.col(column))).alias("minute")
+
+
+def lag_by_commit(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """For each commit, the log end at its time and how far the commit trailed it.
+
+    The log end is the greatest offset recorded up to the commit, plus one;
+    null before the first record. Whole minutes before the commit are read
+    from one maximum per partition and minute, so no task sorts a partition's
+    records; only the commit's own minute is compared record by record.
+    """
+    place = ["topic", "partition"]
+    marks = commits.select(*GROUP_PARTITION, "commit_time", "committed_offset").distinct()
+    times = marks.select(*place, "commit_time", _minute("commit_time")).distinct()
+    log = records.select(*place, "offset", "timestamp", _minute("timestamp"))
+    newest = log.groupBy(*place, "minute").agg(F.max("offset").alias("newest"))
+    earlier = Window.partitionBy(*place).orderBy("minute").rangeBetween(Window.unboundedPreceding, -1)
+    before = (
+        newest.unionByName(times, allowMissingColumns=True)
+        .withColumn("newest", F.max("newest").over(earlier))
+        .filter("commit_time is not null")
+    )
+    during = (
+        log.join(times, [*place, "minute"]).filter("timestamp <= commit_time")
+        .groupBy(*place, "commit_time").agg(F.max("offset").alias("last"))
+    )
+    ends = before.join(during, [*place, "commit_time"], "left").select(*place, "commit_time", (F.greatest("newest", "last") + 1).alias("end_offset"))
+    return marks.join(ends, [*place, "commit_time"], "left").select(
+        *GROUP_PARTITION, "commit_time", "committed_offset", "end_offset", (F.col("end_offset") - F.col("committed_offset")).alias("lag")
+    )
+
+
 def commit_anomalies(commits: DataFrame, records: DataFrame) -> DataFrame:
     """Commits that cannot be resumed from cleanly.
 

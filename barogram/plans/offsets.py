@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barogram.operators.offsets import commit_anomalies, consumer_lag, resume_positions
+from barogram.operators.offsets import commit_anomalies, consumer_lag, lag_by_commit, resume_positions
 from barogram.session import Tables
 
 
@@ -24,3 +24,9 @@ def offset_commit_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commits beyond the log end, before its start, or going backwards."""
     t = Tables(spark, tables_dir)
     return commit_anomalies(t.offsets(), t.topic())
+
+
+def stream_offset_lag_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each partition trailed the log end after every committed micro-batch."""
+    t = Tables(spark, tables_dir)
+    return lag_by_commit(t.offsets(), t.topic())

@@ -115,3 +115,13 @@ SELECT substr(f1, 1, 4) AS year, f2 AS location, count(*) AS lines,
        avg(CASE WHEN f5 = 'NA' THEN 1.0 ELSE 0.0 END) AS na_rainfall
 FROM s GROUP BY 1, 2
 """
+
+OFFSET_LAG_SQL = """
+SELECT *, end_offset - committed_offset AS lag
+FROM (
+  SELECT c.group_id, c.topic, c."partition", c.commit_time, c.committed_offset, max(t."offset") + 1 AS end_offset
+  FROM consumer_offsets c
+  LEFT JOIN weather_topic t ON t.topic = c.topic AND t."partition" = c."partition" AND t."timestamp" <= c.commit_time
+  GROUP BY 1, 2, 3, 4, 5
+)
+"""

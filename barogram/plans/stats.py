@@ -29,14 +29,21 @@ from barogram.schemas import GROUP_TOTALS, KEYED_STAT, YEAR_STAT_FIELDS
 from barogram.session import Tables, new_run_dir
 from barogram.sinks.documents import append_documents, read_index, read_upserted, upsert_documents
 from barogram.sinks.keyed import read_table, reset_table, write_keyed
+from barogram.sinks.external import Store
+from barogram.sources.delimited import delimited_scan as scan_text
 from barogram.sources.delimited import external_table, lenient_rows
 
 STATS_INDEX = "weather-stats"
 STAT_COLUMNS = ("avg_min_temp", "avg_max_temp", "avg_rainfall")
 
 
-def export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The export files as the five-column lenient table, one row per line."""
+def export_rows(spark: SparkSession, tables_dir: str, text_folder: str | None = None) -> DataFrame:
+    """The export files as the five-column lenient table, one row per line.
+
+    They come from the export-file table, or from the text files in ``text_folder``.
+    """
+    if text_folder is not None:
+        return scan_text(spark, text_folder)
     return lenient_rows(Tables(spark, tables_dir).files().select("line"))
 
 
@@ -100,7 +107,7 @@ def stats_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # The two batch jobs.
 
-def yearly_stats_to_table(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+def yearly_stats_to_table(spark: SparkSession, tables_dir: str, target: str | None = None, text_folder: str | None = None) -> DataFrame:
     """Yearly means from the export files, written as the keyed table ``stats``.
 
     The target is emptied first, the lines are named as table ``weather``
@@ -109,25 +116,31 @@ def yearly_stats_to_table(spark: SparkSession, tables_dir: str, target: str | No
     """
     target = target or posixpath.join(new_run_dir(spark, "stats"), "stats")
     reset_table(spark, target, KEYED_STAT)
-    with external_table(spark, export_rows(spark, tables_dir), "weather") as table:
+    with external_table(spark, export_rows(spark, tables_dir, text_folder), "weather") as table:
         stats = yearly_means_of(spark.table(table))
         write_keyed(with_row_key(stats), target)
     return read_table(spark, target, KEYED_STAT)
 
 
-def yearly_stats_to_documents(spark: SparkSession, tables_dir: str, index: str | None = None) -> DataFrame:
+def yearly_stats_to_documents(
+    spark: SparkSession, tables_dir: str, index: str | None = None, text_folder: str | None = None, search: Store | None = None
+) -> DataFrame:
     """Yearly means from the export files, appended as JSON search documents.
 
     The index is created when absent and neither cleared nor deduplicated; no
     ids are set, so a rerun adds the same documents again. Returns this run's
-    documents read back.
+    documents read back. They are also handed to ``search``, an index outside
+    Spark, if given.
     """
     index = index or posixpath.join(new_run_dir(spark, "index"), "weather-stats")
-    return _index_once(spark, tables_dir, index)
+    documents = _index_once(spark, export_rows(spark, tables_dir, text_folder), index)
+    if search is not None:
+        search.put(documents)
+    return documents
 
 
-def _index_once(spark: SparkSession, tables_dir: str, index: str, fail_on_null_key: bool = True) -> DataFrame:
-    with external_table(spark, export_rows(spark, tables_dir), "weather") as table:
+def _index_once(spark: SparkSession, rows: DataFrame, index: str, fail_on_null_key: bool = True) -> DataFrame:
+    with external_table(spark, rows, "weather") as table:
         docs = to_documents(yearly_means_of(spark.table(table)), fail_on_null_key=fail_on_null_key)
         run = append_documents(docs, index, STATS_INDEX)
     written = read_index(spark, index).filter(F.col("run") == run)
@@ -143,8 +156,8 @@ def append_documents_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     year and location.
     """
     index = posixpath.join(new_run_dir(spark, "index"), "weather-stats")
-    _index_once(spark, tables_dir, index, fail_on_null_key=False)
-    _index_once(spark, tables_dir, index, fail_on_null_key=False)
+    _index_once(spark, export_rows(spark, tables_dir), index, fail_on_null_key=False)
+    _index_once(spark, export_rows(spark, tables_dir), index, fail_on_null_key=False)
     docs = parse_documents(read_index(spark, index))
     return docs.groupBy("year", "location").agg(
         F.count(F.lit(1)).alias("copies"), F.count_distinct("doc_id").alias("distinct_ids")

@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from barogram.plans.ingest import DAILY, FILES_PER_BATCH
+from barogram.plans.stats import yearly_stats_to_documents
 from barogram.schemas import TOPIC_RECORD
 from barogram.session import Tables, new_run_dir
+from barogram.sinks.external import ParquetStore, Store
 from barogram.sinks.keyed import read_keyed
 from barogram.sources.topic import topic_stream_at
 from barogram.streaming import jobs
+from barogram.streaming.column_store import POSITIONED_CELL, start_cell_ingest
 from barogram.streaming.runner import AVAILABLE_NOW, run_to_end
 
 
@@ -118,3 +121,24 @@ def stream_to_batch_input(spark: SparkSession, tables_dir: str, topic: str = DAI
     manifest = posixpath.join(run, "manifest")
     run_to_end(jobs.batch_input_stream(_records(spark, tables_dir, topic), folder, manifest, posixpath.join(run, "checkpoint"), AVAILABLE_NOW))
     return spark.read.schema(jobs.MANIFEST).parquet(manifest).drop("batch_id")
+
+
+def topic_to_search_index(spark: SparkSession, tables_dir: str, topic: str = DAILY, search: Store | None = None) -> DataFrame:
+    """Land the topic as text files, then index the yearly means of that folder.
+
+    Records that the text files can't hold go to a reject table. The documents
+    also go to ``search``, if given.
+    """
+    run = new_run_dir(spark, "topic-index")
+    folder, manifest, rejects = (posixpath.join(run, name) for name in ("input", "manifest", "rejects"))
+    run_to_end(jobs.batch_input_stream(_records(spark, tables_dir, topic), folder, manifest, posixpath.join(run, "checkpoint"), AVAILABLE_NOW, rejects))
+    return yearly_stats_to_documents(spark, tables_dir, posixpath.join(run, "index"), text_folder=folder, search=search)
+
+
+def ingest_to_column_store(spark: SparkSession, tables_dir: str, topic: str = DAILY) -> DataFrame:
+    """The cells that the ingest service hands to a wide-column store for the whole topic."""
+    run = new_run_dir(spark, "cell-ingest")
+    cells, rejected = posixpath.join(run, "cells"), posixpath.join(run, "rejected")
+    records = _records(spark, tables_dir, topic)
+    run_to_end(start_cell_ingest(records, ParquetStore(cells), ParquetStore(rejected), posixpath.join(run, "checkpoint"), AVAILABLE_NOW))
+    return spark.read.schema(POSITIONED_CELL).parquet(cells).select(*POSITIONED_CELL.fieldNames())

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from barogram.functions.dates import calendar_date
-from barogram.functions.dialects import MALFORMED, OK
+from barogram.functions.dialects import HIVE_NULL, MALFORMED, OK
 from barogram.functions.text import jtrim, utf8
 from barogram.operators.cleaning import parse_records
 from barogram.sinks.keyed import BATCH, upsert_batch
@@ -144,22 +144,31 @@ def archive_stream(records: DataFrame, archive: str, checkpoint: str, trigger: d
     return start(writer, checkpoint, trigger)
 
 
-def batch_input_stream(records: DataFrame, folder: str, manifest: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def batch_input_stream(
+    records: DataFrame, folder: str, manifest: str, checkpoint: str, trigger: dict | None = None, rejects: str | None = None
+) -> StreamingQuery:
     """Write ok records as delimited text lines where the batch jobs read them.
 
     Each line is the record's five stripped fields joined by commas, numbers
     spelled as received. Every micro-batch rewrites only its own folder, so a
     retried batch is written once; a manifest keeps each line's position.
+    With ``rejects``, records whose date or location the batch jobs would read
+    as null, or as two lines, go to that table instead.
     """
     parsed = parse_records(once_per_position(records), keep=("partition", "offset", "value"))
     ok = parsed.filter(F.col("status") == OK)
     fields = F.slice(F.split(F.rtrim(jtrim(utf8(F.col("value"))), F.lit(",")), ","), 1, 5)
-    lines = ok.select("partition", "offset", F.array_join(F.transform(fields, jtrim), ",").alias("line"))
+    unreadable = [(F.col(c) == HIVE_NULL) | F.col(c).rlike(r"[\r\n]") for c in ("date", "location")]
+    lines = ok.select("partition", "offset", F.array_join(F.transform(fields, jtrim), ",").alias("line"), (unreadable[0] | unreadable[1]).alias("unreadable"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.select("line").write.mode("overwrite").text(f"{folder}/{BATCH}={batch_id}")
-        _write_versioned(batch, manifest, batch_id)
+        rows = batch.drop("unreadable")
+        if rejects is not None:
+            _write_versioned(batch.filter("unreadable").drop("unreadable"), rejects, batch_id)
+            rows = batch.filter("not unreadable").drop("unreadable")
+        rows.select("line").write.mode("overwrite").text(f"{folder}/{BATCH}={batch_id}")
+        _write_versioned(rows, manifest, batch_id)
         batch.unpersist()
 
     return start(lines.writeStream.foreachBatch(write), checkpoint, trigger)
