@@ -97,9 +97,13 @@ DAILY_COUNTS = T.StructType(
 
 
 def stream_watermark_daily_counts(spark: SparkSession, tables_dir: str, topic: str = DAILY, lateness: str = "30 days") -> DataFrame:
-    """Observations per date with an event-time watermark; too-late records dropped."""
+    """Observations per date with an event-time watermark; too-late records dropped.
+
+    Records with a date after their own time go to a table beside the counts.
+    """
     run = new_run_dir(spark, "daily-counts")
     table = posixpath.join(run, "counts")
+    run_to_end(jobs.wrong_dates_stream(_records(spark, tables_dir, topic), posixpath.join(run, "wrong-dates"), posixpath.join(run, "checkpoint-wrong"), AVAILABLE_NOW))
     run_to_end(jobs.daily_counts_stream(_records(spark, tables_dir, topic), table, posixpath.join(run, "checkpoint"), AVAILABLE_NOW, lateness))
     return read_keyed(spark, table, DAILY_COUNTS, ["date"], ["_seq"]).drop("_seq")
 

@@ -110,6 +110,19 @@ def latest_per_location_stream(records: DataFrame, table: str, checkpoint: str,
     return start(records.writeStream.foreachBatch(upsert), checkpoint, trigger)
 
 
+def _dated(records: DataFrame) -> DataFrame:
+    """Ok records with a calendar date as ``obs_time``; ``too_new`` if that is over a day after the record's own time."""
+    ok = _ok(records, keep=("topic", "partition", "offset", "timestamp"))
+    dated = ok.withColumn("obs_time", calendar_date(F.col("date")).cast("timestamp")).filter("obs_time is not null")
+    return dated.withColumn("too_new", F.coalesce(F.col("obs_time") > F.col("timestamp") + F.expr("INTERVAL 1 DAY"), F.lit(False)))
+
+
+def wrong_dates_stream(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the records that the daily counts leave out for a date after their own time, once each."""
+    wrong = once_per_position(_dated(records).filter("too_new").drop("too_new", "obs_time"))
+    return start(wrong.writeStream.format("parquet").option("path", table), checkpoint, trigger)
+
+
 def daily_counts_stream(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, lateness: str = "30 days") -> StreamingQuery:
     """Observations per observation date, with an event-time watermark on the date.
 
@@ -117,9 +130,9 @@ def daily_counts_stream(records: DataFrame, table: str, checkpoint: str, trigger
     is dropped as too late; counts are upserted per date after each batch.
     Records captured twice count once. A date more than a day after the record's
     own time is wrong; it isn't counted, so that it can't move the watermark.
+    :func:`wrong_dates_stream` keeps such records.
     """
-    ok = _ok(records, keep=("topic", "partition", "offset", "timestamp"))
-    dated = ok.withColumn("obs_time", calendar_date(F.col("date")).cast("timestamp")).filter(F.col("obs_time") <= F.col("timestamp") + F.expr("INTERVAL 1 DAY"))
+    dated = _dated(records).filter("not too_new")
     # One watermark per query: copies share their date, so they are dropped
     # under the same event-time watermark that bounds the counts.
     once = dated.withWatermark("obs_time", lateness).dropDuplicatesWithinWatermark(POSITION)

@@ -133,3 +133,16 @@ def test_stream_jobs_do_not_depend_on_the_split(spark):
         results.append(sorted((r.year, r.location, r.avg_min_temp, r.avg_max_temp, r.avg_rainfall) for r in got.collect()))
     assert results[0] == results[1] == results[2]
     assert results[0] == [("2019", "North", 1.0, 10.0, 0.0), ("2020", "North", 3.0, 21.0, 1.5), ("2020", "South", 7.0, 29.0, 4.5)]
+
+
+def test_a_future_date_is_set_aside_and_stops_no_count(spark):
+    import os
+
+    from tests.tables import topic_rows, write_tables
+
+    lines = ["2026-03-01,A,1,2,3", "2099-01-01,A,1,2,3", "2026-03-01,B,1,2,3", "2026-03-02,A,1,2,3"]
+    root = write_tables(spark, topic=topic_rows(lines) + topic_rows(lines)[1:2])
+    got = streams.stream_watermark_daily_counts(spark, root)
+    assert {r.date: r.observations for r in got.collect()} == {"2026-03-01": 2, "2026-03-02": 1}
+    wrong = os.path.join(got.inputFiles()[0].split("/counts/")[0], "wrong-dates")
+    assert [(r.offset, r.date) for r in spark.read.parquet(wrong).collect()] == [(1, "2099-01-01")]
