@@ -1,11 +1,10 @@
 """Find documents that contain passages of a benchmark.
 
-A text is compared with an item through windows of the item's length. Only
-windows that share five words in a row with an item are looked at, since others
-can't reach the threshold. Each window has a 256-bit SimHash of its words. Two
-hashes that differ in fewer than 32 bits agree in at least one of their 32
-bytes, so an index by byte finds every item within that radius. Candidates are
-then compared by their word shingles, each weighing less the more items have it.
+A text is compared with an item through windows of the item's length, by their
+word shingles, each weighing less the more items have it. An index of the
+items' shingles finds all places where a text and an item agree. The best
+window starts at such a place, or where the item itself would start, so these
+windows are weighed and no others. None that reaches the threshold is missed.
 """
 
 from __future__ import annotations
@@ -18,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barogram.llm.shingles import hash_words, mix, shingle, slices, text_bytes
+from barogram.llm.shingles import hash_words, shingle, slices, text_bytes
 from barogram.session import Tables
 
 WORDS = 5
-#: Bytes of a fingerprint; a radius below this is covered by one equal byte.
-BYTES = 32
+#: Weight of a shingle that one item has. Whole numbers add up the same in any order.
+UNIT = 1 << 40
+#: Repeated shingles looked at together.
+REPEATS = 1 << 22
 #: Words of benchmark items that one pass over the documents looks for.
 PASS_WORDS = 2_000_000
 
@@ -31,33 +32,6 @@ PASS_WORDS = 2_000_000
 _PLAIN = np.array([i >= 128 or chr(i).isalnum() for i in range(256)])
 
 
-def fingerprints(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """SimHash of each window of ``words``, as rows of bytes."""
-    out = np.zeros((len(starts), BYTES), np.uint8)
-    for low in range(0, len(starts), 512):
-        s, n = starts[low : low + 512], lengths[low : low + 512]
-        first = np.cumsum(n) - n
-        own = words[np.arange(int(n.sum())) + np.repeat(s - first, n)]
-        bits = np.stack([mix(own + np.uint64(i)) for i in range(BYTES // 8)], 1).view(np.uint8)
-        votes = np.add.reduceat(np.unpackbits(bits, axis=1), first, axis=0, dtype=np.int64)
-        out[low : low + 512] = np.packbits(2 * votes > n[:, None], axis=1)
-    return out
-
-
-def within_radius(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of rows of ``a`` and ``b`` that differ in fewer than ``BYTES`` bits."""
-    pairs = []
-    for i in range(BYTES):
-        order = np.argsort(b[:, i], kind="stable")
-        low, high = (np.searchsorted(b[order, i], a[:, i], side) for side in ("left", "right"))
-        n = high - low
-        rows = np.repeat(np.arange(len(a)), n)
-        others = order[np.arange(int(n.sum())) + np.repeat(low - np.cumsum(n) + n, n)]
-        near = np.bitwise_count(a[rows].view(np.uint64) ^ b[others].view(np.uint64)).sum(1) < BYTES
-        pairs.append(rows[near] * len(b) + others[near])
-    return np.divmod(np.unique(np.concatenate(pairs)), max(len(b), 1))
-
-
 def _texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts, and where each text's start and the last's end."""
     data, offsets = text_bytes(texts)
@@ -71,7 +45,6 @@ class Items:
 
     ids: np.ndarray
     lengths: np.ndarray
-    prints: np.ndarray
     shingles: np.ndarray
     owners: np.ndarray
     places: np.ndarray
@@ -81,7 +54,6 @@ class Items:
     @classmethod
     def of(cls, ids: list[int], texts: list[str | None]) -> Items:
         words, first = _texts(pa.array([f"{t or ''}\n" for t in texts], pa.string()))
-        filled = np.diff(first) > 0
         hashes, owners = shingle(words, first, WORDS)
         places = np.arange(len(owners)) - np.searchsorted(owners, owners)
         order = np.lexsort((places, owners, hashes))
@@ -89,11 +61,10 @@ class Items:
         new = (np.diff(hashes, prepend=~hashes[:1]) != 0) | (np.diff(owners, prepend=-1) != 0)
         hashes, owners, places = hashes[new], owners[new], places[new]
         _, which, having = np.unique(hashes, return_inverse=True, return_counts=True)
-        weights = 1 / having[which]
-        lengths = np.diff(first)
-        prints = np.zeros((len(ids), BYTES), np.uint8)
-        prints[filled] = fingerprints(words, first[:-1][filled], lengths[filled])
-        return cls(np.array(ids, np.int64), lengths, prints, hashes, owners, places, weights, np.bincount(owners, weights, len(ids)))
+        weights = UNIT // having[which]
+        totals = np.zeros(len(ids), np.int64)
+        np.add.at(totals, owners, weights)
+        return cls(np.array(ids, np.int64), np.diff(first), hashes, owners, places, weights, totals)
 
     def search(self, texts: pa.Array, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Text, item, similarity and first word of the best window for each pair that reaches ``least``."""
@@ -106,30 +77,43 @@ class Items:
         low, high = (np.searchsorted(self.shingles, hashes[hits], side) for side in ("left", "right"))
         n = high - low
         entry = np.arange(int(n.sum())) + np.repeat(low - np.cumsum(n) + n, n)
-        hit = np.repeat(hits, n)
-        row, place = rows[hit], hit - begins[rows[hit]]
-        start = np.maximum(place - self.places[entry], 0)
-        length = np.minimum(self.lengths[self.owners[entry]], np.diff(first)[row] - start)
-        windows = np.unique(np.stack([row, start, length], 1), axis=0)
-        if not len(windows):
-            return (np.empty(0, int),) * 4
-        row, start, length = windows.T
-        window, item = within_radius(fingerprints(words, first[row] + start, length), self.prints)
-        found: dict[tuple[int, int], tuple[float, int]] = {}
-        order = np.argsort(self.owners, kind="stable")
-        bounds = np.searchsorted(self.owners[order], np.arange(len(self.ids) + 1))
-        for w, i in zip(window.tolist(), item.tolist()):
-            if not self.totals[i]:
-                continue
-            at = begins[row[w]] + start[w]
-            own = hashes[at : at + max(length[w] - WORDS + 1, 1)]
-            its = order[bounds[i] : bounds[i + 1]]
-            alike = self.weights[its][np.isin(self.shingles[its], own)].sum() / self.totals[i]
-            if alike >= least - 1e-12:
-                found[row[w], i] = max(found.get((row[w], i), (0.0, 0)), (alike, -int(start[w])))
-        rows, items = (np.array(side, np.int64) for side in zip(*found)) if found else (np.empty(0, int),) * 2
-        alike, start = zip(*found.values()) if found else ((), ())
-        return rows, items, np.array(alike, float), -np.array(start, np.int64)
+        if not len(entry):
+            return (np.empty(0, np.int64),) * 4
+        # Where texts and items agree, by item and place. Places count on from text to text.
+        at = np.repeat(hits, n)
+        order = np.lexsort((at, self.owners[entry]))
+        entry, at = entry[order], at[order]
+        width = len(hashes)
+        keys = self.owners[entry] * width + at
+        aligned = np.maximum(at - self.places[entry], begins[rows[at]])
+        item, start = np.divmod(np.unique(np.concatenate((keys, self.owners[entry] * width + aligned))), width)
+        end = np.minimum(start + np.maximum(self.lengths[item] - WORDS + 1, 1), begins[rows[start] + 1])
+        low, high = np.searchsorted(keys, item * width + start), np.searchsorted(keys, item * width + end)
+        sums = np.concatenate(([0], np.cumsum(self.weights[entry])))
+        weight, wanted = sums[high] - sums[low], (least - 1e-9) * self.totals[item]
+        near = weight >= wanted
+        item, start, low, high, weight, wanted = (x[near] for x in (item, start, low, high, weight, wanted))
+        # A shingle counts once in a window, however often the window has it.
+        order = np.lexsort((at, entry))
+        before = np.full(len(entry), -1)
+        same = np.flatnonzero(np.diff(entry[order]) == 0)
+        before[order[same + 1]] = at[order[same]]
+        again = np.flatnonzero(before >= begins[rows[at]])
+        low, high = np.searchsorted(again, low), np.searchsorted(again, high)
+        ends = np.cumsum(high - low)
+        for part in np.split(np.arange(len(item)), np.searchsorted(ends, np.arange(REPEATS, ends[-1] if len(ends) else 0, REPEATS))):
+            n = (high - low)[part]
+            window = np.repeat(part, n)
+            repeat = again[np.arange(int(n.sum())) + np.repeat(low[part] - np.cumsum(n) + n, n)]
+            inside = before[repeat] >= start[window]
+            np.subtract.at(weight, window[inside], self.weights[entry[repeat[inside]]])
+        near = weight >= wanted
+        item, start, weight = item[near], start[near], weight[near]
+        row = rows[start]
+        order = np.lexsort((start, -weight, item, row))
+        item, start, weight, row = item[order], start[order], weight[order], row[order]
+        best = (np.diff(row, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0)
+        return row[best], item[best], (weight / self.totals[item])[best], (start - begins[row])[best]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
