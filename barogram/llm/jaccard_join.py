@@ -16,8 +16,8 @@ blocks of that product are computed.
    column, and pairs below the overlap that their sizes demand are discarded.
    What a block returns is a spanning forest of its links, not all of them.
 
-Equal sets are one row of the matrix. A block with too many n-grams for one
-task is cut into tiles, and every pair of tiles is computed.
+Equal sets are one row of the matrix. A block with too many n-grams or sets for
+one task is cut into tiles, and every pair of tiles is computed.
 """
 
 from __future__ import annotations
@@ -36,6 +36,10 @@ from barogram.session import Tables
 
 #: N-grams in the texts that one task compares at a time.
 TILE = 1_000_000
+#: Sets in a tile; a task compares two tiles, by a matrix of their sets by their sets.
+SETS = 2000
+#: Sets that small groups may bring to one task.
+SHARED_SETS = 20_000
 #: Larger groups are multiplied as dense blocks, smaller ones pair by pair.
 DENSE = 64
 
@@ -224,6 +228,31 @@ def _widest(members: DataFrame) -> DataFrame:
     return members.join(missed.filter("met = all").select("pivot"), "pivot", "left_anti")
 
 
+def _placed(members: DataFrame) -> DataFrame:
+    """The tasks (``bin``) that compare each set of ``members``, and under which pivots."""
+    # A large block is cut into tiles. Small ones share a task with those they share
+    # sets with, if all of these fit, so that a text is sent once for them all.
+    homes = members.groupBy(F.col("set").alias("pivot")).agg(F.min("pivot").alias("home"))
+    sizes = members.groupBy("pivot").agg(F.sum("n").alias("size"), F.count("*").alias("sets")).join(homes, "pivot")
+    together = sizes.groupBy("home").agg(F.sum("size").alias("together"), F.sum("sets").alias("sets_together"))
+    fit = (F.col("together") <= TILE) & (F.col("sets_together") <= SHARED_SETS)
+    sizes = sizes.join(together, "home").select(
+        "pivot", F.ceil(F.greatest(F.col("size") / TILE, F.col("sets") / SETS)).alias("tiles"), F.when(fit, F.col("home")).otherwise(F.col("pivot")).alias("near")
+    )
+    total, sets = members.agg(F.sum("n"), F.count("*")).first()
+    own = F.pmod(F.xxhash64("set"), F.col("tiles"))
+    others = F.array_remove(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1), F.col("own"))
+    shared = F.pmod(F.xxhash64("near"), F.lit(max((total or 0) // TILE, sets // SHARED_SETS) + 1))
+    return (
+        members.join(sizes, "pivot")
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.when(F.col("tiles") == 1, F.array(F.lit(0).cast("bigint"))).otherwise(others)))
+        .withColumn("bin", F.when(F.col("tiles") == 1, shared).otherwise(F.xxhash64("pivot", F.least("own", "other"), F.greatest("own", "other"))))
+        .groupBy("bin", "set", "id")
+        .agg(F.collect_set("pivot").alias("pivots"))
+    )
+
+
 def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``n_shingles`` and ``component_id`` of every row.
 
@@ -245,26 +274,7 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     members = keyed.join(blocks, "key").select("pivot", "set").distinct().checkpoint()
     members = _widest(members).join(firsts, "set").checkpoint()
 
-    # A large block is cut into tiles. Small ones share a task with those they share
-    # sets with, if all of these fit, so that a text is sent once for them all.
-    homes = members.groupBy(F.col("set").alias("pivot")).agg(F.min("pivot").alias("home"))
-    sizes = members.groupBy("pivot").agg(F.sum("n").alias("size")).join(homes, "pivot")
-    together = sizes.groupBy("home").agg(F.sum("size").alias("together"))
-    sizes = sizes.join(together, "home").select(
-        "pivot", F.ceil(F.col("size") / TILE).alias("tiles"), F.when(F.col("together") <= TILE, F.col("home")).otherwise(F.col("pivot")).alias("near")
-    )
-    total = members.agg(F.sum("n")).first()[0] or 0
-    own = F.pmod(F.xxhash64("set"), F.col("tiles"))
-    others = F.array_remove(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1), F.col("own"))
-    shared = F.pmod(F.xxhash64("near"), F.lit(total // TILE + 1))
-    placed = (
-        members.join(sizes, "pivot")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.when(F.col("tiles") == 1, F.array(F.lit(0).cast("bigint"))).otherwise(others)))
-        .withColumn("bin", F.when(F.col("tiles") == 1, shared).otherwise(F.xxhash64("pivot", F.least("own", "other"), F.greatest("own", "other"))))
-        .groupBy("bin", "set", "id")
-        .agg(F.collect_set("pivot").alias("pivots"))
-    )
+    placed = _placed(members)
     packed = texts.filter("id is not null").mapInArrow(_packed, "id bigint, text binary")
     links = placed.join(packed, "id").select("bin", "pivots", "set", "text").groupBy("bin").applyInArrow(_links(words, percent), "a bigint, b bigint")
 
