@@ -89,16 +89,21 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
+def _sample(labelled: DataFrame, rows: int, id_col: str, text_col: str, lang_col: str) -> DataFrame:
+    """id, text and lang of about ``rows`` texts of each language, chosen by a hash of their id."""
+    known = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("lang is not null and text is not null")
+    share = known.groupBy("lang").agg(F.least(F.lit(1.0), rows / F.count("*")).alias("share"))
+    # One row per language.
+    return known.join(F.broadcast(share), "lang").filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+
+
 def fit_profiles(labelled: DataFrame, rows: int = 5000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
     """The vector of each language in ``labelled``, from about ``rows`` texts of each.
 
     The texts are chosen by a hash of their id. Rows without a language or
     text aren't used.
     """
-    known = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("lang is not null and text is not null")
-    share = known.groupBy("lang").agg(F.least(F.lit(1.0), rows / F.count("*")).alias("share"))
-    # One row per language.
-    sample = known.join(F.broadcast(share), "lang").filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    sample = _sample(labelled, rows, id_col, text_col, lang_col)
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
@@ -141,6 +146,23 @@ def language_of(profiles: dict[str, np.ndarray]) -> Callable[[Column | str], Col
     return run
 
 
+def length_power(text: Column | str) -> Column:
+    """The power of two that a text's length reaches."""
+    return F.floor(F.log2(F.length(text))).cast("int")
+
+
+def least_scores(labelled: DataFrame, language: Callable[[Column | str], Column], shortest: int, rows: int = 5000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``language``, ``power`` and ``least``: the score that 99 % of a language's own texts reach.
+
+    For each :func:`length_power`, texts from ``shortest`` characters up to that
+    length count, so that a few long ones don't set a limit of their own.
+    """
+    sample = _sample(labelled, rows, id_col, text_col, lang_col).filter(F.length("text") >= shortest)
+    scored = sample.select("lang", length_power("text").alias("own"), language("text").alias("found")).filter("found.lang_pred = lang")
+    reached = scored.select(F.col("lang").alias("language"), F.explode(F.sequence("own", F.lit(31))).alias("power"), "found.score")
+    return reached.groupBy("language", "power").agg(F.percentile_approx("score", 0.01).alias("least"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document; a quarter of them is held out of the fit."""
     docs = Tables(spark, tables_dir).table("documents")
