@@ -262,7 +262,11 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     One without words, or with a null text, has none and links with nothing.
     Rows without an id are counted but link with nothing; their component is
     null. Repeated rows are in one component. Other columns are ignored.
+    ``percent`` must be over 50: sets that differ in as many n-grams as they
+    have need not agree in any part.
     """
+    if not 50 < percent <= 100:
+        raise ValueError(f"percent must be over 50 and at most 100, not {percent}")
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.concat(F.coalesce(F.col(text_col), F.lit("")), F.lit("\n")).alias("text"))
     sets = texts.mapInArrow(_sets(words), "id bigint, n bigint, set bigint").checkpoint()
     firsts = sets.filter("id is not null and set is not null").groupBy("set").agg(F.min("id").alias("id"), F.first("n").alias("n"))
