@@ -42,6 +42,8 @@ SETS = 2000
 SHARED_SETS = 20_000
 #: Larger groups are multiplied as dense blocks, smaller ones pair by pair.
 DENSE = 64
+#: Rows and columns of a dense block, and pairs that small groups are searched for at once.
+STRIP, WIDTH, PAIRS = 256, 1024, 1 << 22
 
 
 def set_ids(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -61,7 +63,7 @@ def block_keys(grams: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.n
     most = (100 - percent) * sizes // percent
     own = np.frexp(sizes)[1]
     above = np.frexp(100 * sizes // percent)[1]
-    keys, owners = [], []
+    keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for level, rows in ((own, np.flatnonzero(sizes)), (above, np.flatnonzero(above > own))):
         parts = (100 - percent) * (1 << level.astype(np.int64)) * 9 // (8 * percent) + 1
         while len(rows):
@@ -133,24 +135,6 @@ def _few(rows: np.ndarray, columns: np.ndarray, n: int) -> tuple[np.ndarray, np.
     return pairs // n, pairs % n, shared
 
 
-def _many(rows: np.ndarray, columns: np.ndarray, n: int, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Linked pairs of a large group: the product is summed up over slices of columns."""
-    _, column, df = np.unique(columns, return_inverse=True, return_counts=True)
-    rows, column = rows[df[column] > 1], column[df[column] > 1]
-    _, column = np.unique(column, return_inverse=True)
-    order = np.argsort(column, kind="stable")
-    rows, column = rows[order], column[order]
-    shared = np.zeros((n, n), np.float32)
-    width = 1024
-    for low in range(0, int(column.max(initial=-1)) + 1, width):
-        a, b = np.searchsorted(column, (low, low + width))
-        block = np.zeros((n, width), np.float32)
-        block[rows[a:b], column[a:b] - low] = 1
-        shared += block @ block.T
-    x, y = np.nonzero(np.triu((100 + percent) * shared >= percent * (sizes[:, None] + sizes[None, :]), 1))
-    return x, y
-
-
 def forest(x: np.ndarray, y: np.ndarray, n: int) -> np.ndarray:
     """The smallest row that each of ``n`` rows is connected with by the pairs (x, y)."""
     root = np.arange(n)
@@ -165,25 +149,73 @@ def forest(x: np.ndarray, y: np.ndarray, n: int) -> np.ndarray:
         root = new
 
 
+def _joined(x: np.ndarray, y: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """A spanning forest of the pairs: at most one pair for each of ``n`` rows."""
+    root = forest(x, y, n)
+    rest = np.flatnonzero(root != np.arange(n))
+    return rest, root[rest]
+
+
+def _many(rows: np.ndarray, columns: np.ndarray, n: int, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Spanning forest of a large group's links.
+
+    A strip of the product is summed up over slices of columns, and its links
+    are joined to those found before, so neither the whole product nor all
+    linked pairs are ever in memory.
+    """
+    _, column, df = np.unique(columns, return_inverse=True, return_counts=True)
+    rows, column = rows[df[column] > 1], column[df[column] > 1]
+    _, column = np.unique(column, return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    rows, column = rows[order], column[order]
+    slices_at = np.searchsorted(column, np.arange(0, int(column.max(initial=-1)) + 1 + WIDTH, WIDTH))
+    found = np.empty(0, np.int64), np.empty(0, np.int64)
+    block = np.zeros((n, WIDTH), np.float32)
+    for top in range(0, n, STRIP):
+        end = min(top + STRIP, n)
+        shared = np.zeros((end - top, n - top), np.float32)
+        for i, (a, b) in enumerate(zip(slices_at[:-1], slices_at[1:])):
+            own = rows[a:b], column[a:b] - i * WIDTH
+            block[own] = 1
+            shared += block[top:end] @ block[top:].T
+            block[own] = 0
+        # Each pair is looked at from its first set.
+        x, y = np.nonzero(np.triu((100 + percent) * shared >= percent * (sizes[top:end, None] + sizes[None, top:]), 1))
+        found = _joined(np.concatenate((found[0], x + top)), np.concatenate((found[1], y + top)), n)
+    return found
+
+
 def linked(grams: np.ndarray, first: np.ndarray, groups: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a spanning forest of all links inside each group of sets."""
     sizes, n = np.diff(first), len(groups)
     _, group, members = np.unique(groups, return_inverse=True, return_counts=True)
-    rows = np.repeat(np.arange(n), sizes)
-    small = members[group] <= DENSE
-    few = small[rows]
-    x, y, shared = _few(rows[few], mix(grams[few] + group[rows[few]].astype(np.uint64)), n)
-    keep = (100 + percent) * shared >= percent * (sizes[x] + sizes[y])
-    found = [(x[keep], y[keep])]
-    for g in np.flatnonzero(members > DENSE):
-        own = np.flatnonzero(group == g)
-        place = np.zeros(n, np.int64)
-        place[own] = np.arange(len(own))
-        chosen = group[rows] == g
-        x, y = _many(place[rows[chosen]], grams[chosen], len(own), sizes[own], percent)
-        found.append((own[x], own[y]))
-    root = forest(*(np.concatenate(side) for side in zip(*found)), n)
-    return np.flatnonzero(root != np.arange(n)), root[root != np.arange(n)]
+    order = np.argsort(group, kind="stable")
+    found = np.empty(0, np.int64), np.empty(0, np.int64)
+    # In a group every n-gram may be shared by all members. Small groups are taken together up to so many pairs.
+    pairs = np.cumsum((sizes * members[group])[order])
+    ends = np.cumsum(members)
+    at = 0
+    while at < n:
+        g = group[order[at]]
+        if members[g] <= DENSE:
+            within = int(np.searchsorted(pairs, (pairs[at - 1] if at else 0) + PAIRS, "right"))
+            last = max(g, int(np.searchsorted(ends, within, "right")) - 1)
+            large = np.flatnonzero(members[g : last + 1] > DENSE)
+            last = g + int(large[0]) - 1 if len(large) else last
+            own = order[at : ends[last]]
+        else:
+            own = order[at : ends[g]]
+        at += len(own)
+        rows = np.repeat(np.arange(len(own)), sizes[own])
+        chosen = grams[np.arange(len(rows)) + np.repeat(first[:-1][own] - np.cumsum(sizes[own]) + sizes[own], sizes[own])]
+        if members[g] <= DENSE:
+            x, y, shared = _few(rows, mix(chosen + group[own][rows].astype(np.uint64)), len(own))
+            keep = (100 + percent) * shared >= percent * (sizes[own[x]] + sizes[own[y]])
+            x, y = x[keep], y[keep]
+        else:
+            x, y = _many(rows, chosen, len(own), sizes[own], percent)
+        found = _joined(np.concatenate((found[0], own[x])), np.concatenate((found[1], own[y])), n)
+    return found
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,8 +23,8 @@ DIMENSIONS = 1024
 #: Letters are told apart up to this count; rarer scripts share vectors.
 LETTERS = 1021
 UNKNOWN = "und"
-#: Texts are cut into pieces of this length, and about as many characters are counted at once.
-PIECE = 1 << 19
+#: Texts are cut into pieces of this length, and about as many characters, or so many pieces, are counted at once.
+PIECE, PIECES = 1 << 19, 1000
 
 
 @cache
@@ -82,7 +82,7 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
             pieces.append(text[at : at + PIECE + 2])
             owners.append(i)
             held += len(pieces[-1])
-            if held >= PIECE:
+            if held >= PIECE or len(pieces) >= PIECES:
                 flush()
                 pieces, owners, held = [], [], 0
     flush()
@@ -151,15 +151,15 @@ def length_power(text: Column | str) -> Column:
     return F.floor(F.log2(F.length(text))).cast("int")
 
 
-def least_scores(labelled: DataFrame, language: Callable[[Column | str], Column], shortest: int, rows: int = 5000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def least_scores(labelled: DataFrame, language: Callable[[Column | str], Column], rows: int = 5000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``language``, ``power`` and ``least``: the score that 99 % of a language's own texts reach.
 
-    For each :func:`length_power`, texts from ``shortest`` characters up to that
-    length count, so that a few long ones don't set a limit of their own.
+    For each :func:`length_power`, texts of that length and down to an eighth of
+    it count, so that a few long ones don't set a limit of their own.
     """
-    sample = _sample(labelled, rows, id_col, text_col, lang_col).filter(F.length("text") >= shortest)
+    sample = _sample(labelled, rows, id_col, text_col, lang_col)
     scored = sample.select("lang", length_power("text").alias("own"), language("text").alias("found")).filter("found.lang_pred = lang")
-    reached = scored.select(F.col("lang").alias("language"), F.explode(F.sequence("own", F.lit(31))).alias("power"), "found.score")
+    reached = scored.select(F.col("lang").alias("language"), F.explode(F.sequence("own", F.col("own") + 3)).alias("power"), "found.score")
     return reached.groupBy("language", "power").agg(F.percentile_approx("score", 0.01).alias("least"))
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 SEPARATORS = b" \t\n\v\f\r"
 #: Bytes hashed at once; a longer text is cut between words.
-CHUNK = 1 << 21
+CHUNK = 1 << 20
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(SEPARATORS)] = False
