@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,8 @@ LETTERS = 1021
 UNKNOWN = "und"
 #: Texts are cut into pieces of this length, and about as many characters, or so many pieces, are counted at once.
 PIECE, PIECES = 1 << 19, 1000
+#: N-grams whose vectors are made at once.
+GRAMS = 1024
 
 
 @cache
@@ -57,10 +58,10 @@ def _bundle(pieces: list[str]) -> np.ndarray:
     distinct, column = np.unique(found, return_inverse=True)
     letters = _letter_vectors()
     out = np.zeros((len(pieces), DIMENSIONS), np.float32)
-    for low in range(0, len(distinct), 4096):
-        part = distinct[low : low + 4096]
+    for low in range(0, len(distinct), GRAMS):
+        part = distinct[low : low + GRAMS]
         vectors = np.roll(letters, 2, 1)[part // base**2] * np.roll(letters, 1, 1)[part // base % base] * letters[part % base]
-        chosen = (column >= low) & (column < low + 4096)
+        chosen = (column >= low) & (column < low + GRAMS)
         table = np.zeros((len(pieces), len(part)), np.float32)
         table[owners[chosen], column[chosen] - low] = counts[chosen]
         out += table @ vectors
@@ -89,6 +90,13 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
+def _in_parts(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
+    """The vectors of a few texts after the other, as all of a batch take much memory."""
+    for at in range(0, len(texts), PIECES):
+        part = slice(at, at + PIECES)
+        yield part, text_vectors(texts[part].to_pylist())
+
+
 def _sample(labelled: DataFrame, rows: int, id_col: str, text_col: str, lang_col: str) -> DataFrame:
     """id, text and lang of about ``rows`` texts of each language, chosen by a hash of their id."""
     known = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("lang is not null and text is not null")
@@ -109,9 +117,9 @@ def fit_profiles(labelled: DataFrame, rows: int = 5000, id_col: str = "doc_id",
         total: dict[str, np.ndarray] = {}
         for batch in batches:
             langs = np.array(batch.column("lang").to_pylist(), object)
-            vectors = text_vectors(batch.column("text").to_pylist())
-            for lang in set(langs):
-                total[lang] = total.get(lang, 0) + vectors[langs == lang].sum(0, dtype=np.float64)
+            for part, vectors in _in_parts(batch.column("text")):
+                for lang in set(langs[part]):
+                    total[lang] = total.get(lang, 0) + vectors[langs[part] == lang].sum(0, dtype=np.float64)
         for lang, vector in total.items():
             yield pa.record_batch({"lang": [lang], "vector": pa.array([vector])})
 
@@ -133,17 +141,17 @@ def language_of(profiles: dict[str, np.ndarray]) -> Callable[[Column | str], Col
     names = [*profiles]
     table = np.array([profiles[n] for n in names], np.float32).reshape(len(names), DIMENSIONS)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def run(texts: pd.Series) -> pd.DataFrame:
-        vectors = text_vectors(texts.tolist())
-        if not names:
-            return pd.DataFrame({"lang_pred": UNKNOWN, "score": np.zeros(len(texts))})
-        cosines = vectors @ table.T
-        known = vectors.any(1)
-        best = np.array(names, object)[cosines.argmax(1)]
-        return pd.DataFrame({"lang_pred": np.where(known, best, UNKNOWN), "score": np.where(known, cosines.max(1).clip(0, 1), 0).astype(np.float64)})
-
-    return run
+    @F.arrow_udf("lang_pred string, score double")
+    def run(texts: pa.Array) -> pa.Array:
+        found, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+        for part, vectors in _in_parts(texts) if names else ():
+            cosines, known = vectors @ table.T, vectors.any(1)
+            found[part] = np.where(known, np.array(names, object)[cosines.argmax(1)], UNKNOWN)
+            scores[part] = np.where(known, cosines.max(1).clip(0, 1), 0)
+        return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(scores)], ["lang_pred", "score"])
+
+    # Otherwise a filter on the result would compute it once more.
+    return run.asNondeterministic()
 
 
 def length_power(text: Column | str) -> Column:
