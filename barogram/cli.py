@@ -13,12 +13,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barogram.plans import analytics, cells, files, ingest, merged, models, offsets, publish, search, stats, streams, topic
+from barogram.plans import analytics, cells, delivery, files, ingest, merged, models, offsets, publish, revisions, search, stats, streams, topic
+from barogram.sinks.external import ConnectorTable
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "yearly_means": stats.yearly_means,
     "yearly_stats_to_table": stats.yearly_stats_to_table,
     "yearly_stats_to_documents": stats.yearly_stats_to_documents,
+    "publish_yearly_stats": delivery.publish_yearly_stats,
+    "yearly_stats_revisions": revisions.yearly_stats_revisions,
     "yearly_stats_incremental": stats.yearly_stats_incremental,
     "documents_upsert": stats.documents_upsert,
     "monthly_stats": analytics.monthly_stats,
@@ -37,6 +40,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "ingest_observations_quarantine": ingest.ingest_observations_quarantine,
     "ingest_by_station_date": ingest.ingest_by_station_date,
     "ingest_resume_from_offsets": ingest.ingest_resume_from_offsets,
+    "rekey_observation_table": delivery.rekey_observation_table,
+    "repair_search_index": delivery.repair_search_index,
+    "backfill_matches": revisions.backfill_matches,
+    "station_silence_alerts": streams.station_silence_alerts,
     "streaming_yearly_stats": streams.streaming_yearly_stats,
     "archive_topic_records": streams.archive_topic_records,
     "stream_to_batch_input": streams.stream_to_batch_input,
@@ -73,7 +80,16 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 #: Jobs that can read a folder of text files in place of the export-file table.
-TEXT_JOBS = ("yearly_stats_to_table", "yearly_stats_to_documents")
+TEXT_JOBS = ("yearly_stats_to_table", "yearly_stats_to_documents", "publish_yearly_stats")
+#: Jobs that can hand their rows to a column store or a search index outside Spark.
+STORE_JOBS = ("publish_yearly_stats",)
+SEARCH_JOBS = ("publish_yearly_stats", "yearly_stats_to_documents", "topic_to_search_index")
+
+
+def connector(text: str) -> ConnectorTable:
+    """A store written as its connector's format and options: ``format,key=value,...``."""
+    name, *options = text.split(",")
+    return ConnectorTable(name, dict(o.split("=", 1) for o in options))
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -83,11 +99,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when no output is given")
     parser.add_argument("--text", metavar="FOLDER", help=f"read export lines from the text files here ({', '.join(TEXT_JOBS)})")
+    parser.add_argument("--store", type=connector, metavar="FORMAT,KEY=VALUE,...", help=f"column store to fill ({', '.join(STORE_JOBS)})")
+    parser.add_argument("--search", type=connector, metavar="FORMAT,KEY=VALUE,...", help=f"search index to add to ({', '.join(SEARCH_JOBS)})")
     args = parser.parse_args(argv)
-    if args.text and args.job not in TEXT_JOBS:
-        parser.error(f"{args.job} doesn't read text files")
+    extra = {}
+    for name, value, jobs in (("text_folder", args.text, TEXT_JOBS), ("store", args.store, STORE_JOBS), ("search", args.search, SEARCH_JOBS)):
+        if value and args.job not in jobs:
+            parser.error(f"{args.job} doesn't take {name}")
+        if value:
+            extra[name] = value
     spark = SparkSession.builder.appName(f"barogram-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.tables, **({"text_folder": args.text} if args.text else {}))
+    result = JOBS[args.job](spark, args.tables, **extra)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

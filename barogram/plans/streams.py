@@ -22,6 +22,7 @@ from barogram.sources.topic import topic_stream_at
 from barogram.streaming import jobs
 from barogram.streaming.column_store import POSITIONED_CELL, start_cell_ingest
 from barogram.streaming.runner import AVAILABLE_NOW, run_to_end
+from barogram.streaming.silence import read_silences, silence_stream
 
 
 def _records(spark: SparkSession, tables_dir: str, topic: str | None) -> DataFrame:
@@ -146,3 +147,11 @@ def ingest_to_column_store(spark: SparkSession, tables_dir: str, topic: str = DA
     records = _records(spark, tables_dir, topic)
     run_to_end(start_cell_ingest(records, ParquetStore(cells), ParquetStore(rejected), posixpath.join(run, "checkpoint"), AVAILABLE_NOW))
     return spark.read.schema(POSITIONED_CELL).parquet(cells).select(*POSITIONED_CELL.fieldNames())
+
+
+def station_silence_alerts(spark: SparkSession, tables_dir: str, topic: str = DAILY, silence_s: int = 24 * 3600) -> DataFrame:
+    """Silences of more than a day of every location in the topic, and when each ended, from a stream."""
+    run = new_run_dir(spark, "silences")
+    table = posixpath.join(run, "silences")
+    run_to_end(silence_stream(_records(spark, tables_dir, topic), table, posixpath.join(run, "checkpoint"), AVAILABLE_NOW, silence_s))
+    return read_silences(spark, table, silence_s)

@@ -5,7 +5,8 @@
 
 Reads the topic from its earliest record and hands new records' cells to the
 store every two seconds, until it is stopped. Without ``--format`` the cells are
-written as Parquet under the checkpoint folder.
+written as Parquet under the checkpoint folder. Started again, the command
+empties the store and fills it from the topic's start.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="barogram.service", description="Ingest a broker topic until stopped.")
     parser.add_argument("servers", help="broker addresses, host:port,...")
     parser.add_argument("topic", nargs="?", default="wx.obs.daily")
-    parser.add_argument("--checkpoint", required=True, help="new shared folder for progress and rejected records")
+    parser.add_argument("--checkpoint", required=True, help="shared folder for progress and rejected records")
     parser.add_argument("--format", help="connector format of the column store")
     parser.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="connector option")
     args = parser.parse_args(argv)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,8 +32,8 @@ REJECTED = T.StructType(
 def start_cell_ingest(records: DataFrame, cells: Store, rejected: Store, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Empty both stores, then send every complete record's five cells to ``cells``.
 
-    Give a new ``checkpoint``, so that the topic is read from its start. A
-    partition's records arrive in offset order, which keeps the last write of a
+    Each start keeps its progress in a new folder under ``checkpoint``, so the
+    emptied stores are filled from the topic's start again. A partition's records arrive in offset order, which keeps the last write of a
     date the newest; the source's limits bound how many come at once. Records
     with a missing measure are skipped, unusable ones go to ``rejected``.
     """
@@ -46,4 +49,5 @@ def start_cell_ingest(records: DataFrame, cells: Store, rejected: Store, checkpo
         cells.put(to_cells(ordered, "info", OBSERVATION_QUALIFIERS, keep=("partition", "offset")), batch_id)
         parsed.unpersist()
 
-    return start(once_per_position(records).writeStream.foreachBatch(hand_over), checkpoint, trigger)
+    progress = posixpath.join(checkpoint, uuid.uuid4().hex[:12])
+    return start(once_per_position(records).writeStream.foreachBatch(hand_over), progress, trigger)
