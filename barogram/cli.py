@@ -32,6 +32,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "year_over_year_change": analytics.year_over_year_change,
     "rolling_7day_means": analytics.rolling_7day_means,
     "station_date_gaps": analytics.station_date_gaps,
+    "heatwaves": analytics.location_heatwaves,
+    "sensor_shift_dates": analytics.sensor_shift_dates,
     "station_activity": analytics.station_activity_report,
     "fill_missing_measures": analytics.fill_missing_measures,
     "approx_max_temp_quantiles": analytics.approx_max_temp_quantiles,

@@ -18,6 +18,7 @@ from barogram.operators.timeseries import (
     top_per_group,
     year_over_year,
 )
+from barogram.operators.weather import heatwaves, measurement_levels
 from barogram.plans.stats import export_rows, yearly_means_of
 
 
@@ -104,3 +105,13 @@ def approx_distinct_locations(spark: SparkSession, tables_dir: str, log_size: in
 def station_activity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reporting span, reporting days and coverage per location."""
     return station_activity(_complete(spark, tables_dir))
+
+
+def location_heatwaves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of three or more unusually hot days per location."""
+    return heatwaves(export_rows(spark, tables_dir))
+
+
+def sensor_shift_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each location's measurements settled on another level, as after a moved or replaced sensor."""
+    return measurement_levels(export_rows(spark, tables_dir))
