@@ -67,11 +67,12 @@ def late_records(obs: DataFrame, days: int = 7, block: int = 1 << 20) -> DataFra
     topic partition, offsets are cut into blocks of ``block`` positions: the
     maximum of every earlier block comes from a small per-block table, and the
     running maximum inside a block from a window over at most ``block`` rows.
+    Both read the same checkpoint of these four columns, so lines are parsed once.
     """
     rows = obs.select(
         "partition", "offset", "date", calendar_date(F.col("date")).alias("day"),
         F.floor(F.col("offset") / F.lit(block)).alias("blk"),
-    )
+    ).checkpoint()
     blocks = rows.groupBy("partition", "blk").agg(F.max("day").alias("blk_max"))
     before = Window.partitionBy("partition").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
     prior = blocks.select("partition", "blk", F.max("blk_max").over(before).alias("prior_max"))
