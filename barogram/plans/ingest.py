@@ -26,8 +26,6 @@ DAILY = "wx.obs.daily"
 # Files of a file-backed topic taken per micro-batch: a large backlog is
 # worked off in bounded batches instead of one batch holding everything.
 FILES_PER_BATCH = 1000
-# Start positions are one row per topic partition; above this many rows the
-# join falls back to a regular shuffle join.
 
 
 def _records(spark: SparkSession, tables_dir: str, topic: str = DAILY, max_files: int = FILES_PER_BATCH) -> DataFrame:
