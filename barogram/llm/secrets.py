@@ -1,99 +1,127 @@
 """Find secrets in texts: by known forms, and by how random a string looks.
 
 Long tokens of letters and digits are tested for randomness. The encoding is
-inferred from the characters; over its alphabet three tests ask whether the
-token still looks written by hand:
-
-* chi-squared count: do characters repeat at least twice as often as in a
-  uniform draw?
-* runs: does it change between the halves of the alphabet at most half as often?
-* serial correlation: do neighbours correlate by a half or more?
-
-Only a token that fails all three counts as random, so its p-value is the
-largest of the three. Short tokens can't fail clearly. Tokens are therefore
-grouped by encoding and length, and in each group the share of wrong finds is
-held to a limit (Benjamini-Hochberg over a histogram of the whole corpus).
+inferred from the characters, and three tests compare the token with what people
+write in that encoding, such as names, paths and numbers strung together:
+
+* chi-squared uniformity: characters repeat less often than in words. (The
+  statistic is a linear function of the number of equal pairs, which is used.)
+* runs: lower case, capitals, digits and signs alternate as often as by chance.
+* serial correlation: a character says little about the next.
+
+The three deviations are weighted and added up to one p-value. It depends on the
+length, and so does what is ordinary: tokens are grouped by encoding and length,
+and in each group the share of wrong finds is held to a limit
+(Benjamini-Hochberg over a histogram of the whole corpus).
 """
 
 from __future__ import annotations
 
+import math
+import re
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barogram.llm.spans import find_spans, once
 from barogram.session import Tables
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
 #: A run of hex digits, or of capitals after AKIA, is taken whole, so asking for its least length finds the same runs.
-PATTERNS = (ASSIGNMENT, "AKIA[A-Z0-9]{14,}", "[0-9a-f]{16,}", "[A-Za-z0-9+/_-]{20,}")
-ENCODINGS = {
-    "[0-9a-f]+": "0123456789abcdef",
-    "[0-9A-F]+": "0123456789ABCDEF",
-    "[A-Z2-7]+": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
-    "[0-9a-z]+": "0123456789abcdefghijklmnopqrstuvwxyz",
-    "[A-Za-z0-9+/_-]+": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
-}
-SPAN = "struct<start:bigint,kind:int,end:bigint,value:string>"
+ACCESS, HEX = "AKIA[A-Z0-9]{14,}", "[0-9a-f]{16,}"
+TOKEN = "[A-Za-z0-9+/_-]{20,}"
+#: Runs of one kind of character.
+RUNS = "[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"
+
+
+class Encoding(NamedTuple):
+    """An alphabet, and what words and numbers written in it look like.
+
+    ``repeats`` is the share of equal pairs of characters, ``changes`` the share
+    of neighbours of different kinds. Each has its mean and its standard
+    deviation times the root of the length, measured on identifiers, paths and
+    numbers made of words in four languages.
+    """
+
+    pattern: str
+    alphabet: str
+    repeats: tuple[float, float]
+    changes: tuple[float, float]
+
+    @property
+    def even(self) -> float:
+        """Share of neighbours of different kinds if all characters are equally likely."""
+        return 1 - sum((len(re.findall(kind, self.alphabet)) / len(self.alphabet)) ** 2 for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
+
+
+ENCODINGS = (
+    Encoding("[0-9A-F]+", "0123456789ABCDEF", (0.075, 0.10), (0.36, 0.41)),
+    Encoding("[A-Z2-7]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", (0.070, 0.11), (0.08, 0.25)),
+    Encoding("[0-9a-z]+", "0123456789abcdefghijklmnopqrstuvwxyz", (0.063, 0.10), (0.08, 0.21)),
+    Encoding("[A-Za-z0-9+/_-]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_", (0.059, 0.09), (0.23, 0.51)),
+)
+#: The same for the size of the serial correlation, both times the root of the length.
+SERIAL = (0.8, 0.9)
+#: Weights of the three tests: serial correlation alone tells little.
+WEIGHTS = (1.0, 1.0, 0.25)
 #: p-values are kept as steps of exp(-1/10), rounded up.
 STEPS, LEAST = 10, 2000
 
 
-def _once(value: Column, use) -> Column:
-    """``use(value)``, with ``value`` computed once however often it is used."""
-    return F.element_at(F.transform(F.array(value), use), 1)
+def _spans(text: Column, kind: int, pattern: str) -> Column:
+    return F.transform(find_spans(text, pattern), lambda s: F.struct(s["start"].alias("start"), F.lit(kind).alias("kind"), s["end"].alias("end"), s["value"].alias("value")))
 
 
-def _spans(text: Column, kind: int) -> Column:
-    """Start, end and text of each match, in code points: matches and the gaps between them add up."""
-    pattern = PATTERNS[kind]
-    none = F.array().cast(f"array<{SPAN}>")
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.zip_with(found, F.split(text, pattern, -1), lambda m, gap: F.struct(m.alias("value"), F.length(gap).alias("gap")))
+def _assigns(match: Column) -> Column:
+    """Is the value assigned long enough for a secret?"""
+    return F.length(F.regexp_extract(match, ASSIGNMENT, 2)) >= 12
 
-    def step(done: Column, x: Column) -> Column:
-        start = done["at"] + x["gap"]
-        end = start + F.length(x["value"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["value"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(done["spans"], span).alias("spans"))
 
-    matches = F.filter(steps, lambda x: x["value"].isNotNull())
-    summed = F.aggregate(matches, F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans")), step, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), summed).otherwise(none)
+def _without_assignments(text: Column) -> Column:
+    """The text with spaces in place of every assigned secret, so that all places stay."""
+    blank = lambda gap, match: F.concat(gap, F.when(_assigns(match), F.repeat(F.lit(" "), F.length(match))).otherwise(F.coalesce(match, F.lit(""))))
+    parts = F.zip_with(F.split(text, ASSIGNMENT, -1), F.regexp_extract_all(text, F.lit(ASSIGNMENT), F.lit(0)), blank)
+    return F.when(text.rlike(ASSIGNMENT), F.array_join(parts, "")).otherwise(text)
 
 
-def _doubts(token: Column, alphabet: str) -> Column:
-    """-ln of the token's p-value: the least of the three tests, by tail bounds that hold for any length."""
-    n, k = F.length(token).cast("double"), len(alphabet)
-    codes = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(alphabet), c).cast("double"))
+def _doubts(token: Column, encoding: Encoding) -> Column:
+    """-ln of the p-value: how likely writing deviates as far towards randomness as this token."""
+    n = F.length(token).cast("double")
+    count = lambda c: n - F.length(F.replace(token, c, F.lit("")))
+    equal = F.aggregate(F.array_distinct(F.split(token, "")), F.lit(0.0), lambda s, c: s + count(c) * (count(c) - 1))
+    repeats = equal / (n * (n - 1))
+    changes = (F.size(F.regexp_extract_all(token, F.lit(RUNS), F.lit(0))) - 1) / (n - 1)
+    # More changes than by chance are as far from random as fewer.
+    changes = encoding.even - F.abs(changes - encoding.even)
 
-    def tests(x: Column) -> Column:
-        count = lambda c: n - F.length(F.replace(token, c, F.lit("")))
-        pairs = F.aggregate(F.array_distinct(F.split(token, "")), F.lit(0.0), lambda s, c: s + count(c) * (count(c) - 1) / 2)
-        written = n * (n - 1) / k
-        uniform = F.pow(F.greatest(written - pairs, F.lit(0.0)), 2) / (2 * written)
-        following = F.slice(x, F.lit(2), F.size(x) - 1)
-        changes = F.aggregate(F.zip_with(x, following, lambda a, b: ((a > k / 2) != (b > k / 2)).cast("double")), F.lit(0.0), lambda s, d: s + F.coalesce(d, F.lit(0.0)))
-        runs = 2 * (n - 1) * F.pow(F.greatest(changes / (n - 1) - 0.25, F.lit(0.0)), 2)
-        mean = F.aggregate(x, F.lit(0.0), lambda s, a: s + a) / n
-        spread = F.aggregate(x, F.lit(0.0), lambda s, a: s + a * a) - n * mean * mean
-        products = F.aggregate(F.zip_with(x, following, lambda a, b: a * b), F.lit(0.0), lambda s, p: s + F.coalesce(p, F.lit(0.0)))
-        related = F.abs(products - n * mean * mean) / F.greatest(spread, F.lit(1e-9))
-        serial = n * F.pow(F.greatest(0.5 - related, F.lit(0.0)) / 0.75, 2) / 2
-        return F.least(uniform, runs, serial)
+    def serial(x: Column) -> Column:
+        total = lambda values: F.aggregate(values, F.lit(0.0), lambda s, v: s + F.coalesce(v, F.lit(0.0)))
+        products = total(F.zip_with(x, F.slice(x, F.lit(2), F.size(x) - 1), lambda a, b: a * b))
+        return F.abs(products) / F.greatest(total(F.transform(x, lambda a: a * a)), F.lit(1e-9))
 
-    return _once(codes, tests)
+    codes = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(encoding.alphabet), c).cast("double"))
+    centred = once(codes, lambda x: once(F.aggregate(x, F.lit(0.0), lambda s, a: s + a) / n, lambda mean: F.transform(x, lambda a: a - mean)))
+    root = F.sqrt(n)
+    deviations = (
+        (encoding.repeats[0] - repeats) * root / encoding.repeats[1],
+        (changes - encoding.changes[0]) * root / encoding.changes[1],
+        (SERIAL[0] - once(centred, serial) * root) / SERIAL[1],
+    )
+    z = sum(w * d for w, d in zip(WEIGHTS, deviations)) / math.hypot(*WEIGHTS)
+    # exp(-z * z / 2) / 2 is an upper bound of the normal tail.
+    return once(z, lambda z: F.when(z > 0, z * z / 2 + math.log(2)).otherwise(0.0))
 
 
 def _tested(span: Column) -> Column:
     """A token's span with its group (encoding and power of two of its length) and p-value step."""
     token = span["value"]
-    case = None
-    for i, (pattern, alphabet) in enumerate(ENCODINGS.items()):
-        fits = token.rlike(f"^{pattern}$")
-        scored = F.struct(F.lit(i).alias("encoding"), _doubts(token, alphabet).alias("doubt"))
-        case = F.when(fits, scored) if case is None else case.when(fits, scored)
-    return _once(
+    case = F
+    for i, encoding in enumerate(ENCODINGS):
+        case = case.when(token.rlike(f"^{encoding.pattern}$"), F.struct(F.lit(i).alias("encoding"), _doubts(token, encoding).alias("doubt")))
+    return once(
         case,
         lambda t: F.struct(
             span["start"].alias("start"), span["end"].alias("end"),
@@ -126,20 +154,21 @@ def find_secrets(docs: DataFrame, false_share: float = 0.1, id_col: str = "doc_i
 
     ``kind`` is a position in :data:`KINDS`. A value assigned to a name like
     ``password`` counts from 12 characters; the span covers the assignment. A
-    random token that overlaps a known form isn't listed again. Null and empty
-    texts have no spans; repeated rows stay. Other columns are ignored.
+    random token has letters and digits and no part of a known form. Null and
+    empty texts have no spans, an empty table gives an empty result, and repeated
+    rows stay. Texts are searched whole, in time in proportion to their length.
+    Other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    value = lambda s: F.length(F.regexp_extract(s["value"], ASSIGNMENT, 2))
-    known = F.concat(F.filter(_spans(text, 0), lambda s: value(s) >= 12), _spans(text, 1), _spans(text, 2))
+    known = F.concat(F.filter(_spans(text, 0, ASSIGNMENT), lambda s: _assigns(s["value"])), _spans(text, 1, ACCESS), _spans(text, 2, HEX))
     bare = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
-    tokens = F.filter(_spans(text, 3), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]"))
+    mixed = lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & ~s["value"].rlike(f"{ACCESS}|{HEX}")
+    tokens = F.when(text.rlike(TOKEN), F.filter(_spans(_without_assignments(text), 3, TOKEN), mixed)).otherwise(F.array())
     scanned = docs.select(F.col(id_col), F.transform(known, bare).alias("known"), F.transform(tokens, _tested).alias("tokens")).checkpoint()
 
     limits = random_limits(scanned.select(F.inline("tokens")), false_share)
     limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]) if limits else F.lit(None).cast("map<int,int>")
-    overlaps = lambda t: F.exists("known", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
-    random = F.filter("tokens", lambda t: F.coalesce(t["step"] >= F.try_element_at(limit, t["group"]), F.lit(False)) & ~overlaps(t))
+    random = F.filter("tokens", lambda t: F.coalesce(t["step"] >= F.try_element_at(limit, t["group"]), F.lit(False)))
     found = F.transform(random, lambda t: F.struct(t["start"].alias("start"), F.lit(3).alias("kind"), t["end"].alias("end")))
     return scanned.select(id_col, F.array_sort(F.concat("known", found)).alias("spans"))
 
