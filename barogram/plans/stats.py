@@ -23,6 +23,7 @@ from barogram.operators.aggregates import (
 )
 from barogram.operators.cells import STAT_QUALIFIERS, to_cells, with_row_key
 from barogram.operators.cleaning import drop_incomplete, with_year
+from barogram.operators.exact import exact_totals
 from barogram.operators.documents import document, parse_documents, to_documents
 from barogram.functions.codec import bytes_to_double
 from barogram.schemas import GROUP_TOTALS, KEYED_STAT, YEAR_STAT_FIELDS
@@ -81,6 +82,11 @@ def yearly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_totals(with_year(drop_incomplete(export_rows(spark, tables_dir))))
 
 
+def exact_group_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sums and means per (year, location) whose last digit doesn't depend on the order of the rows."""
+    return exact_totals(with_year(drop_incomplete(export_rows(spark, tables_dir))))
+
+
 def yearly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly means per location; null years and locations are groups too."""
     return yearly_means_of(export_rows(spark, tables_dir))
