@@ -91,3 +91,11 @@ def test_lenient_keeps(spark, lines):
     assert rows[13].location == ""
     assert rows[11].date == "" and rows[11].location is None
     assert len(parsed) == len(CASES) + 1
+
+
+def test_filters_on_the_fields_do_not_parse_a_line_again(spark):
+    lines = spark.createDataFrame([(c[0],) for c in CASES], "line string")
+    kept = strict_parse(lines, F.col("line")).filter("status = 'ok' and date != '' and date > '2020' and location is not null")
+    # Each of the three measures of the pattern for a good line names Infinity once.
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("Infinity") == 3
+    assert kept.count() == len([c for c in CASES if c[1] == "ok" and c[0].strip()[:4] >= "2020"])
