@@ -13,7 +13,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barogram.session import Tables
@@ -97,21 +97,12 @@ def _in_parts(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
         yield part, text_vectors(texts[part].to_pylist())
 
 
-def _sample(labelled: DataFrame, rows: int, id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    """id, text and lang of about ``rows`` texts of each language, chosen by a hash of their id."""
-    known = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("lang is not null and text is not null")
-    share = known.groupBy("lang").agg(F.least(F.lit(1.0), rows / F.count("*")).alias("share"))
-    # One row per language.
-    return known.join(F.broadcast(share), "lang").filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+def fit_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
+    """The vector of each language in ``labelled``, from all its texts.
 
-
-def fit_profiles(labelled: DataFrame, rows: int = 5000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
-    """The vector of each language in ``labelled``, from about ``rows`` texts of each.
-
-    The texts are chosen by a hash of their id. Rows without a language or
-    text aren't used.
+    Rows without a language or text aren't used.
     """
-    sample = _sample(labelled, rows, id_col, text_col, lang_col)
+    known = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter("lang is not null and text is not null")
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
@@ -123,7 +114,7 @@ def fit_profiles(labelled: DataFrame, rows: int = 5000, id_col: str = "doc_id",
         for lang, vector in total.items():
             yield pa.record_batch({"lang": [lang], "vector": pa.array([vector])})
 
-    parts = sample.select("lang", "text").mapInArrow(sums, "lang string, vector array<double>")
+    parts = known.mapInArrow(sums, "lang string, vector array<double>")
     summed = parts.select("lang", F.posexplode("vector").alias("place", "value")).groupBy("lang", "place").agg(F.sum("value").alias("value"))
     profiles: dict[str, np.ndarray] = {}
     for row in summed.collect():
@@ -159,16 +150,20 @@ def length_power(text: Column | str) -> Column:
     return F.floor(F.log2(F.length(text))).cast("int")
 
 
-def least_scores(labelled: DataFrame, language: Callable[[Column | str], Column], rows: int = 5000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def least_scores(scored: DataFrame) -> DataFrame:
     """``language``, ``power`` and ``least``: the score that 99 % of a language's own texts reach.
 
-    For each :func:`length_power`, texts of that length and down to an eighth of
-    it count, so that a few long ones don't set a limit of their own.
+    ``scored`` has every text's ``lang``, its :func:`length_power` as ``power``
+    and its result of :func:`language_of` as ``found``. For each power, texts of
+    that length and down to an eighth of it count, so that a few long ones don't
+    set a limit of their own.
     """
-    sample = _sample(labelled, rows, id_col, text_col, lang_col)
-    scored = sample.select("lang", length_power("text").alias("own"), language("text").alias("found")).filter("found.lang_pred = lang")
-    reached = scored.select(F.col("lang").alias("language"), F.explode(F.sequence("own", F.col("own") + 3)).alias("power"), "found.score")
-    return reached.groupBy("language", "power").agg(F.percentile_approx("score", 0.01).alias("least"))
+    # Scores in steps of 0.0001, so each length has few rows, however many texts there are.
+    steps = scored.filter("found.lang_pred = lang and power is not null").groupBy(F.col("lang").alias("language"), "power", F.floor(F.col("found.score") * 10_000).alias("step")).count()
+    reached = steps.withColumn("power", F.explode(F.sequence("power", F.col("power") + 3)))
+    each = Window.partitionBy("language", "power")
+    ranked = reached.select("language", "power", "step", F.sum("count").over(each.orderBy("step")).alias("up_to"), F.sum("count").over(each).alias("texts"))
+    return ranked.filter("up_to * 100 >= texts").groupBy("language", "power").agg((F.min("step") / 10_000).alias("least"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
